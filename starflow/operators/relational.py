@@ -102,3 +102,35 @@ def require_not_null(df: DataFrame, columns: Sequence[str], table: str) -> DataF
             c = F.when(c.isNull(), F.raise_error(F.lit(message))).otherwise(c).alias(field.name)
         checked.append(c)
     return df.select(*checked)
+
+
+def running_count(
+    counts: DataFrame, key: Sequence[str], order: str, bucket: Column, count: str = "count"
+) -> DataFrame:
+    """Running total of ``count`` per key in ``order``, computed in two levels.
+
+    A single window over each key would put a key's whole history in one task, and one
+    key (a shared account) may hold a large share of the rows. Instead the history is cut
+    into ``bucket`` ranges (which must grow with ``order``): running totals are taken
+    within each (key, bucket), the bucket totals get their own running sum per key (one row
+    per bucket, so small), and the two are added. Rows must be distinct in (key, order).
+    """
+    with_bucket = counts.withColumn("_bucket", bucket)
+    within = with_bucket.withColumn(
+        "_within",
+        F.sum(count).over(
+            Window.partitionBy(*key, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    )
+    totals = with_bucket.groupBy(*key, "_bucket").agg(F.sum(count).alias("_total"))
+    offsets = totals.withColumn(
+        "_offset",
+        F.sum("_total").over(
+            Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    ).drop("_total")
+    return (
+        within.join(offsets, [*key, "_bucket"])
+        .withColumn("running", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_within"))
+        .drop("_bucket", "_within", "_offset")
+    )

@@ -155,12 +155,13 @@ def build_songplays(
     artists: DataFrame,
     songs: DataFrame,
     id_offset: int = 0,
+    guard: bool = True,
 ) -> DataFrame:
     """Plays by known listeners matched to artists by name and to songs by title and length.
 
     One fact row per (play, matching artist row, matching song row); unmatched plays give
     none, repeated plays give repeated rows. ``songplay_id`` is unique and starts at
-    ``id_offset``; a NULL in a required column fails the job.
+    ``id_offset``. With ``guard`` a NULL in a required column fails the job.
     """
     play_rows = identified_plays(staged_events).select(
         "ts", "userId", "level", "sessionId", "location", "userAgent", *_MATCH_KEYS
@@ -177,7 +178,7 @@ def build_songplays(
         F.col("userAgent").alias("user_agent"),
     )
     fact = with_row_ids(fact, "songplay_id", id_offset).select(*SONGPLAYS.columns)
-    return require_not_null(fact, SONGPLAYS.required, SONGPLAYS.name)
+    return require_not_null(fact, SONGPLAYS.required, SONGPLAYS.name) if guard else fact
 
 
 def _first_by(columns: Sequence[str]) -> list[Column]:

@@ -77,5 +77,11 @@ WITH staging_events AS (
 
 
 def with_star_schema(body: str) -> str:
-    """A complete query: the star-schema prefix followed by ``body``."""
-    return STAR_SCHEMA_SQL + body
+    """A complete query: the star-schema prefix followed by ``body``.
+
+    A body that starts with its own ``WITH`` list continues the prefix's list.
+    """
+    text = body.strip()
+    if text[:4].upper() == "WITH":
+        return STAR_SCHEMA_SQL + ", " + text[4:]
+    return STAR_SCHEMA_SQL + text

@@ -35,6 +35,21 @@ def _norm(value):
     return value
 
 
+def _coarse(row):
+    return tuple(f"{v:.5g}" if isinstance(v, float) else str(v) for v in row)
+
+
+def _close(left, right) -> bool:
+    for a, b in zip(left, right):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-8, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
 def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
@@ -51,6 +66,10 @@ def assert_same_rows(df: DataFrame, data_dir: str, sql: str, drop: tuple[str, ..
     assert names == df.columns, f"columns differ: {names} vs {df.columns}"
     missing = want - got
     extra = got - want
+    if missing and sum(missing.values()) == sum(extra.values()):
+        # Sums of doubles may differ in the last digits with the order of addition.
+        if _close(sorted(missing.elements(), key=_coarse), sorted(extra.elements(), key=_coarse)):
+            return sum(want.values())
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
