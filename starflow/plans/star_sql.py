@@ -19,7 +19,7 @@ def _cut(column: str, limit: int) -> str:
 
 
 STAR_SCHEMA_SQL = f"""
-WITH staging_events AS (
+WITH RECURSIVE staging_events AS (
   SELECT artist, auth, firstName, gender, CAST(itemInSession AS SMALLINT) AS itemInSession,
          lastName, length, level, location, method, page,
          CASE WHEN registration IS NOT NULL THEN printf('%.1f', registration) END AS registration,
@@ -79,9 +79,11 @@ WITH staging_events AS (
 def with_star_schema(body: str) -> str:
     """A complete query: the star-schema prefix followed by ``body``.
 
-    A body that starts with its own ``WITH`` list continues the prefix's list.
+    A body that starts with its own ``WITH`` list continues the prefix's list, which is
+    declared ``RECURSIVE`` so that such a body may define recursive relations.
     """
     text = body.strip()
-    if text[:4].upper() == "WITH":
-        return STAR_SCHEMA_SQL + ", " + text[4:]
+    for opener in ("WITH RECURSIVE", "WITH"):
+        if text[: len(opener)].upper() == opener:
+            return STAR_SCHEMA_SQL + ", " + text[len(opener):]
     return STAR_SCHEMA_SQL + text
