@@ -49,8 +49,14 @@ class Converted:
 
 def _text_of_number(source: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        # Fractional numbers are written with one decimal, as the log writes them.
-        return F.when(source.isNotNull(), F.format_string("%.1f", source.cast("double")))
+        # Fractional numbers are written with one decimal, as the log writes them; whole
+        # values (epoch milliseconds) take a fast path around the general formatter.
+        value = source.cast("double")
+        whole = (value == F.floor(value)) & (F.abs(value) < F.lit(1e15))
+        return (
+            F.when(whole, F.concat(value.cast("bigint").cast("string"), F.lit(".0")))
+            .when(value.isNotNull(), F.format_string("%.1f", value))
+        )
     return source.cast("string")
 
 
@@ -67,15 +73,19 @@ def _to_integer(column: str, source: Column, dtype: T.DataType, target: str) ->
     if isinstance(dtype, T.StringType):
         text = F.nullif(source, F.lit(""))
         pattern = "^[0-9]+$" if column in _DIGITS_ONLY else "^-?[0-9]+$"
-        number = text.try_cast("decimal(38,0)")
+        # A well-formed number too large for a bigint cannot fit the column either.
+        number = text.try_cast("bigint")
         well_formed = text.rlike(pattern) & number.isNotNull()
-        reason = "user_id" if column in _DIGITS_ONLY else f"type:{column}"
-        problem = (
-            F.when(text.isNull(), F.lit(None))
-            .when(~well_formed, F.lit(reason))
-            .when(~number.between(low, high), F.lit("user_id" if column in _DIGITS_ONLY else f"range:{column}"))
-        )
-        return Converted(number.try_cast(target), problem)
+        if column in _DIGITS_ONLY:
+            fits = well_formed & number.between(low, high)
+            problem = F.when(text.isNotNull() & ~F.coalesce(fits, F.lit(False)), F.lit("user_id"))
+        else:
+            problem = (
+                F.when(text.isNull(), F.lit(None))
+                .when(~F.coalesce(well_formed, F.lit(False)), F.lit(f"type:{column}"))
+                .when(~number.between(low, high), F.lit(f"range:{column}"))
+            )
+        return Converted(number.cast(target), problem)
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
         problem = (
             F.when(source.isNull(), F.lit(None))
@@ -138,14 +148,12 @@ def _origin(records: DataFrame, origin: str | None) -> Column:
 
 
 def _fail_on(converted: Converted, spec: TableSpec, column: str, source: Column, where: Column) -> Column:
-    message = F.concat(
-        F.lit(f"{spec.name} load failed: {column} "),
-        converted.problem,
-        F.lit(" for value '"),
-        F.coalesce(source.cast("string"), F.lit("NULL")),
-        F.lit("' in "),
-        where,
-    )
+    """The converted value, or a job failure naming the table, column and reason.
+
+    The message is kept short so the projection stays small enough for generated code to
+    run compiled; the offending rows are listed by :func:`event_violations`.
+    """
+    message = F.concat(F.lit(f"{spec.name} load failed on {column}: "), converted.problem, F.lit(" in "), where)
     return F.when(converted.problem.isNotNull(), F.raise_error(message)).otherwise(converted.value)
 
 
