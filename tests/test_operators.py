@@ -57,3 +57,10 @@ def test_two_level_running_count_matches_a_plain_running_sum(spark):
         totals[k] = totals.get(k, 0) + n
         want[(k, t)] = totals[k]
     assert got == want
+
+
+def test_components_follow_a_chain_of_hundreds_of_names(spark):
+    rows = [(f"A{i:04}", f"name{j}") for i in range(400) for j in (i, i + 1)]
+    df = spark.createDataFrame(rows, "id string, name string")
+    got = {tuple(r) for r in connected_components(df, "id", "name").select("component", "size").distinct().collect()}
+    assert got == {("A0000", 400)}
