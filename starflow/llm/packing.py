@@ -36,13 +36,13 @@ def packed(items: DataFrame, limits: dict[str, int], length: str) -> DataFrame:
     of ``items`` named ``sequence_id`` or ``offset`` are replaced.
     """
     names = [c for c in items.columns if c not in ("sequence_id", "offset")]
-    rows = staged(items.select(*names, F.monotonically_increasing_id().alias("_row")), "items")
+    rows = staged(items.select(F.struct(*names).alias("item"), F.monotonically_increasing_id().alias("_row")), "items")
     tasks = max(1, round(rows.count() / TASK_ITEMS))
-    demands = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(f"_{i}") for i, c in enumerate([length, *limits])]
+    demands = [F.coalesce(F.col("item")[c], F.lit(0)).cast("long").alias(f"_{i}") for i, c in enumerate([length, *limits])]
     # Row numbers are dense within each file, so they deal rows evenly whatever the rows hold.
     dealt = rows.select("_row", F.pmod(F.xxhash64("_row"), F.lit(tasks)).alias("_task"), *demands)
     placed = dealt.groupBy("_task").applyInPandas(_packing(tuple(limits.values())), "_row long, sequence_id long, offset long")
-    return rows.join(placed, "_row").select(*names, "sequence_id", "offset")
+    return rows.join(placed, "_row").select("item.*", "sequence_id", "offset")
 
 
 def fill(demands: np.ndarray, limits: Sequence[int]) -> np.ndarray:
