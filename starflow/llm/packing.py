@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -124,9 +125,10 @@ class WordEncoder(dict):
     """Token ids of texts as little-endian bytes, remembering those of their words.
 
     White space always ends a token here and is then dropped, so words are encoded alike anywhere.
-    Letters are lower-cased, and a full stop or comma after them is a token of its own. Unknown
-    words are encoded together, set apart by a control character; texts with such characters, rare
-    as they are, are encoded whole.
+    Letters are lower-cased, and a full stop or comma after them is a token of its own. Words of
+    Latin letters need no more than the vocabulary, so they skip the search for other
+    divisions. Unknown words are encoded together, set apart by a control character; texts with such characters, rare as
+    they are, are encoded whole.
     """
 
     MARK = "\x01"
@@ -140,9 +142,14 @@ class WordEncoder(dict):
         self.tokenizer.no_padding()
         self.mark = self.ids(self.MARK)[0]
         self.ends = {end: self.whole(end) for end in ",."}
+        self.latin = tokenizers.Tokenizer.from_str(self.tokenizer.to_str())
+        self.latin.normalizer = tokenizers.normalizers.Sequence([])
+        by_blanks = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.latin.pre_tokenizer = tokenizers.pre_tokenizers.Sequence([tokenizers.pre_tokenizers.WhitespaceSplit(), by_blanks])
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def ids(self, text: str, latin: bool = False) -> np.ndarray:
+        by = self.latin if latin else self.tokenizer
+        return np.array(by.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def whole(self, text: str) -> bytes:
         return self.ids(text).tobytes()
@@ -152,26 +159,29 @@ class WordEncoder(dict):
             self.clear()
         plain = ["" if self.CONTROLS.search(text) else text for text in texts]
         words = [text.split() for text in plain]
-        self.learn({word for found in words for word in found if word not in self})
+        self.learn({word for word in set(chain.from_iterable(words)) if word not in self})
         return [
             b"".join(map(self.__getitem__, found)) if same == text else self.whole(text)
             for text, same, found in zip(texts, plain, words)
         ]
 
     def learn(self, words: set[str]) -> None:
-        stems = {}
+        stems, missing = {}, ({}, {})
         for word in words:
             stem = word[:-1] if word[-1] in self.ends else word
-            stems[word] = stem.lower() if stem.isascii() and stem.isalpha() else word
-        missing = list({stem for stem in stems.values() if stem not in self})
-        for at in range(0, len(missing), 256):
-            part = missing[at : at + 256]
-            ids = self.ids(f" {self.MARK} ".join([*part, ""]))
-            cuts = np.flatnonzero(ids == self.mark).tolist()
-            coded, begin = ids.tobytes(), 0
-            for stem, cut in zip(part, cuts):
-                self[stem] = coded[4 * begin : 4 * cut]
-                begin = cut + 1
+            # Up to U+024F all letters are Latin; the dotted capital I alone is lowered to two characters.
+            latin = stem.isalpha() and max(stem) < "\u0250" and "\u0130" not in stem
+            stems[word] = stem = stem.lower() if latin else word
+            if stem not in self:
+                missing[latin][stem] = None
+        for latin, found in enumerate(map(list, missing)):
+            for at in range(0, len(found), 256):
+                part = found[at : at + 256]
+                ids = self.ids(f" {self.MARK} ".join([*part, ""]), bool(latin))
+                coded, begin = ids.tobytes(), 0
+                for stem, cut in zip(part, np.flatnonzero(ids == self.mark).tolist()):
+                    self[stem] = coded[4 * begin : 4 * cut]
+                    begin = cut + 1
         for word, stem in stems.items():
             if len(stem) < len(word):
                 self[word] = self[stem] + self.ends[word[-1]]
