@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 
 
 def language_samples(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 60, chars: int = 30_000, languages: int = 200
+    labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 60, chars: int = 20_000, languages: int = 200
 ) -> dict[str, str]:
     """Sample text per language for :func:`with_language`, from rows with a text and a label.
 
@@ -74,7 +74,8 @@ def _predicted(samples: dict[str, str]):
         names = np.array([name for name, _ in parts], object)[best]
         return pd.DataFrame({"lang": np.where(letters, names, UNDETERMINED), "score": score})
 
-    return predicted
+    # Else a filter on the language would have every text parsed twice.
+    return predicted.asNondeterministic()
 
 
 def phrase_counts(texts: list[str], samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +106,7 @@ def phrase_counts(texts: list[str], samples: tuple[tuple[str, str], ...]) -> tup
     return counts, letters
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _automata(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, int, list[np.ndarray]]:
     """Symbols of all code points, and for each language its moves: ``next state * 2 + phrase ends``."""
     cleaned = ["".join(c if c.isalpha() else " " for c in sample.lower()) for _, sample in samples]

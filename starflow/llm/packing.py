@@ -24,7 +24,7 @@ from starflow.llm.text import portions, staged
 #: Examples that one task packs, about.
 TASK_ITEMS = 8_000
 #: Words whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -115,7 +115,7 @@ def _pieces(tokenizer_file: str, size: int, end_id: int):
     return run
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
     """The encoder of this Python worker."""
     return WordEncoder(tokenizer_file)
