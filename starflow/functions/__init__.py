@@ -1,37 +1 @@
 """Column functions used by the loaders, builders and reports."""
-
-from starflow.functions.dates import (
-    calendar_parts,
-    epoch,
-    from_epoch_millis,
-    hour_start,
-    timestamp_text,
-    utc_date,
-    week_monday,
-    weekday_sunday_first,
-)
-from starflow.functions.text import (
-    client_platform,
-    file_date,
-    listener_number,
-    listener_text,
-    utf8_bytes,
-    utf8_prefix,
-)
-
-__all__ = [
-    "calendar_parts",
-    "client_platform",
-    "epoch",
-    "file_date",
-    "from_epoch_millis",
-    "hour_start",
-    "listener_number",
-    "listener_text",
-    "timestamp_text",
-    "utc_date",
-    "utf8_bytes",
-    "utf8_prefix",
-    "week_monday",
-    "weekday_sunday_first",
-]

@@ -33,12 +33,13 @@ def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_songs_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct songs played per artist, from the fact."""
-    return (
-        StarInputs(spark, data_dir)
-        .songplays.groupBy("artist_id")
-        .agg(F.approx_count_distinct("song_id", DISTINCT_RSD).cast("double").alias("songs_estimate"))
-    )
+    """Distinct songs played per artist, from the fact.
+
+    The catalogue bounds the pairs of artist and song, so they are counted outright; a sketch
+    for every artist would take more room than the few songs that most of them have.
+    """
+    pairs = StarInputs(spark, data_dir).songplays.where(F.col("song_id").isNotNull()).select("artist_id", "song_id").distinct()
+    return pairs.groupBy("artist_id").agg(F.count(F.lit(1)).cast("double").alias("songs_estimate"))
 
 
 def approx_session_length_quantiles(

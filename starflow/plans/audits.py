@@ -138,14 +138,14 @@ def songs_never_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song ids of the songs dimension that no fact row refers to."""
     inputs = StarInputs(spark, data_dir)
     ids = inputs.songs.select("song_id").where(F.col("song_id").isNotNull()).distinct()
-    return ids.join(inputs.songplays.select("song_id"), "song_id", "left_anti")
+    return ids.join(inputs.songplays.select("song_id").distinct(), "song_id", "left_anti")
 
 
 def artists_without_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist ids of the artists dimension that no fact row refers to, with their songs."""
     inputs = StarInputs(spark, data_dir)
     ids = inputs.artists.select("artist_id").where(F.col("artist_id").isNotNull()).distinct()
-    unplayed = ids.join(inputs.songplays.select("artist_id"), "artist_id", "left_anti")
+    unplayed = ids.join(inputs.songplays.select("artist_id").distinct(), "artist_id", "left_anti")
     songs = inputs.songs.groupBy("artist_id").agg(F.countDistinct("song_id").alias("songs"))
     return unplayed.join(songs, "artist_id", "left").select(
         "artist_id", F.coalesce(F.col("songs"), F.lit(0)).cast("bigint").alias("songs")

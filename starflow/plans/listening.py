@@ -82,7 +82,9 @@ def artist_rank_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(utc_date("songplay_timestamp").alias("play_date"), "artist_id")
         .agg(F.count(F.lit(1)).alias("plays"))
     )
-    return ranked(counts, ["play_date"], [F.desc("plays")], name="dense_rank", dense=True)
+    # A day has few distinct play counts however many artists it has, so only those are ranked.
+    levels = ranked(counts.select("play_date", "plays").distinct(), ["play_date"], [F.desc("plays")], name="dense_rank", dense=True)
+    return counts.join(levels, ["play_date", "plays"]).select("play_date", "artist_id", "plays", "dense_rank")
 
 
 def listening_time_per_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
