@@ -168,18 +168,20 @@ def _event_sources(records: DataFrame, paths: Sequence[str]) -> list[tuple[str,
     return out
 
 
-def load_events(records: DataFrame, paths: Sequence[str], origin: str | None = "log_file") -> DataFrame:
+def load_events(
+    records: DataFrame, paths: Sequence[str], origin: str | None = "log_file", keep: Sequence[str] = ()
+) -> DataFrame:
     """Typed ``staging_events`` rows from decoded log records; any bad value fails the job.
 
     ``paths[n]`` names the field that fills staging column n. ``origin`` is a record column
-    naming the delivered file, used in error messages.
+    naming the delivered file, used in error messages. Columns of ``keep`` are added as they are.
     """
     where = _origin(records, origin)
     projected = []
     for column, source, dtype in _event_sources(records, paths):
         converted = convert(column, source, dtype, STAGING_EVENTS, cut=False)
         projected.append(_fail_on(converted, STAGING_EVENTS, column, source, where).alias(column))
-    return records.select(*projected)
+    return records.select(*projected, *keep)
 
 
 def stage_events(records: DataFrame, mapping: DataFrame, origin: str | None = "log_file") -> DataFrame:

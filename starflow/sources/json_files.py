@@ -52,7 +52,7 @@ def read_json_paths(
     """Records holding the value of each JSON path, and the paths to use over them.
 
     When every path names a top-level field, the fields are read directly. Deeper paths
-    are evaluated on each line's text with ``get_json_object``.
+    are evaluated on each line's text with ``get_json_object``; a malformed line fails the job.
     """
     steps = [parse_json_path(p) for p in paths]
     if all(len(s) == 1 for s in steps):
@@ -63,6 +63,11 @@ def read_json_paths(
         .text(path)
         .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
     )
+    malformed = F.concat(F.lit("malformed JSON in "), SOURCE_FILE)
+    parses = F.try_parse_json("value").isNotNull()
+    lines = lines.where(F.trim("value") != "").withColumn(
+        "value", F.when(parses, F.col("value")).otherwise(F.raise_error(malformed))
+    )
     values = [F.get_json_object("value", p).alias(f"_path_{i}") for i, p in enumerate(paths)]
     records = lines.select(*values, SOURCE_FILE)
     return records, [f"$['_path_{i}']" for i in range(len(paths))]

@@ -14,9 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A mapping file larger than this is rejected before it is read into the planner.
-MAX_MAPPING_ROWS = 10_000
-
 _STEP = re.compile(
     r"""\[\s*'((?:[^'\\]|\\.)*)'\s*\]"""  # ['name']
     r"""|\[\s*"((?:[^"\\]|\\.)*)"\s*\]"""  # ["name"]
@@ -84,33 +81,28 @@ def resolve_path(df: DataFrame, path: str) -> tuple[Column, T.DataType]:
     return column, dtype
 
 
+def read_mapping_file(spark: SparkSession, path: str) -> DataFrame:
+    """The mapping (``position``, ``path``) of a JSON file whose ``jsonpaths`` lists one path per column."""
+    content = spark.read.schema("jsonpaths array<string>").json(path, multiLine=True, mode="FAILFAST")
+    return content.select(F.posexplode("jsonpaths").alias("position", "path")).withColumn("position", F.col("position") + 1)
+
+
 def read_path_mapping(mapping: DataFrame, n_columns: int) -> list[str]:
     """The paths of a mapping frame (``position``, ``path``) in position order.
 
     Fails before any data is read unless positions 1 to ``n_columns`` each hold exactly one
     non-null path and no other position is present.
     """
-    rows = (
-        mapping.select(F.col("position").cast("int").alias("position"), F.col("path"))
-        .limit(MAX_MAPPING_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_MAPPING_ROWS:
-        raise PathMappingError(f"path mapping has more than {MAX_MAPPING_ROWS} rows")
-    if len(rows) != n_columns:
-        raise PathMappingError(f"path mapping has {len(rows)} paths for {n_columns} columns")
-    by_position: dict[int, str] = {}
-    for row in rows:
-        if row.position is None or row.path is None:
-            raise PathMappingError("path mapping holds a null position or path")
-        if row.position in by_position:
-            raise PathMappingError(f"position {row.position} appears twice in the path mapping")
-        by_position[row.position] = row.path
-    expected = set(range(1, n_columns + 1))
-    if set(by_position) != expected:
-        missing = sorted(expected - set(by_position))
-        extra = sorted(set(by_position) - expected)
-        raise PathMappingError(f"path mapping positions wrong: missing {missing}, extra {extra}")
+    mapping = mapping.select(F.col("position").cast("int").alias("position"), "path")
+    wanted = F.col("position").between(1, n_columns) & F.col("path").isNotNull()
+    rows, good, positions = mapping.agg(
+        F.count(F.lit(1)), F.count_if(wanted), F.count_distinct(F.when(wanted, F.col("position")))
+    ).first()
+    if not rows == good == positions == n_columns:
+        raise PathMappingError(
+            f"path mapping has {rows} rows, {good} of them usable, for {positions} of {n_columns} columns"
+        )
+    by_position = {row.position: row.path for row in mapping.collect()}
     paths = [by_position[i] for i in range(1, n_columns + 1)]
     for path in paths:
         parse_json_path(path)

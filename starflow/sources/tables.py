@@ -1,230 +1,59 @@
-"""Written tables: Parquet folders under a warehouse root, published through snapshots.
+"""Written tables: Parquet tables of the session's catalog, filled one batch at a time.
 
-Every write goes to a new, uniquely named folder. A table's current content is named by its
-latest snapshot, a small JSON file listing the folders that make up the table (and, for a
-partition rewrite, which partition values of older folders are superseded). A snapshot is
-written only after its data is committed, and it is created, never overwritten, so:
-
-* a job stopped part-way leaves the previous snapshot in force, and rerunning it gives the
-  same tables;
-* appends add a folder without rewriting old rows;
-* a date partition is replaced in full or not at all;
-* no file is ever deleted; older folders stay readable until an operator clears them.
-
-Layouts follow the table spec: dimensions are hash-distributed and sorted by their key
-(``layout``), the catalogue staging table is spread evenly, the fact is sorted by time so
-Parquet row-group statistics let time filters skip data.
+Every table is partitioned by ``batch``, the number of the load that wrote its rows, so a load
+started again overwrites its own partition and leaves all others alone. ``spark.sql`` and
+``spark.table`` read the tables by name. To continue after the application ends, the session
+needs a persistent catalog, such as a metastore. Dropping a table leaves its files in place.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starflow.schema import SPECS, TableSpec
-
-_SNAPSHOTS = "_snapshots"
-_DATA = "data"
-
-
-class Warehouse:
-    """Tables of one warehouse root folder (a shared file system on a cluster)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    # -- file system -----------------------------------------------------------------------
-
-    def _path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, hadoop_path
-
-    def _list(self, folder: str) -> list[str]:
-        fs, path = self._path(folder)
-        if not fs.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in fs.listStatus(path))
-
-    def _read_text(self, path: str) -> str:
-        fs, hadoop_path = self._path(path)
-        stream = fs.open(hadoop_path)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
-    def _create_text(self, path: str, text: str) -> None:
-        fs, hadoop_path = self._path(path)
-        stream = fs.create(hadoop_path, False)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
-
-    # -- snapshots -------------------------------------------------------------------------
-
-    def snapshot(self, table: str) -> dict | None:
-        """The latest snapshot of ``table``, or None if it was never created."""
-        versions = self._list(f"{self.root}/{_SNAPSHOTS}/{table}")
-        if not versions:
-            return None
-        return json.loads(self._read_text(f"{self.root}/{_SNAPSHOTS}/{table}/{versions[-1]}"))
+from starflow.operators.relational import require_not_null
+from starflow.schema import TableSpec
+from starflow.session import scratch_folder
 
-    def _publish(self, table: str, snapshot: dict) -> None:
-        versions = self._list(f"{self.root}/{_SNAPSHOTS}/{table}")
-        number = int(versions[-1].split(".")[0]) + 1 if versions else 0
-        self._create_text(f"{self.root}/{_SNAPSHOTS}/{table}/{number:012d}.json", json.dumps(snapshot))
 
-    def exists(self, table: str) -> bool:
-        snap = self.snapshot(table)
-        return snap is not None and not snap.get("dropped", False)
+def open_database(spark: SparkSession, name: str | None = None) -> str:
+    """The database ``name``, created if missing; without a name, a new one in the shared scratch folder."""
+    if name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+        return name
+    folder = scratch_folder(spark, "database")
+    name = f"starflow_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}'")
+    return name
 
-    # -- table operations ------------------------------------------------------------------
 
-    def drop(self, table: str) -> None:
-        """Drop ``table`` if present: later reads see no table. No file is deleted."""
-        if self.exists(table):
-            self._publish(table, {"dropped": True})
+def create_table(spark: SparkSession, table: str, schema: T.StructType, partition: str = "batch bigint") -> None:
+    """Create ``database.table`` empty in a new folder, unless it exists.
 
-    def create(self, spec: TableSpec, name: str | None = None) -> None:
-        """Create ``spec``'s table (or ``name`` with its schema) empty, unless it exists."""
-        name = name or spec.name
-        if not self.exists(name):
-            self._publish(name, {"schema": spec.schema.json(), "parts": []})
+    ``partition`` is the name and type of its last column. An overwriting insert replaces only the
+    partitions that it has rows for.
+    """
+    database, name = table.split(".")
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/{name}-{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {partition}) USING parquet "
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition.split()[0]}) LOCATION '{folder}'"
+    )
 
-    def write_note(self, name: str, payload: dict) -> bool:
-        """Record a small JSON note once; returns False if it was already recorded."""
-        path = f"{self.root}/_notes/{name}.json"
-        fs, hadoop_path = self._path(path)
-        if fs.exists(hadoop_path):
-            return False
-        self._create_text(path, json.dumps(payload))
-        return True
 
-    def notes(self) -> dict[str, dict]:
-        """All recorded notes by name."""
-        return {
-            n[: -len(".json")]: json.loads(self._read_text(f"{self.root}/_notes/{n}"))
-            for n in self._list(f"{self.root}/_notes")
-            if n.endswith(".json")
-        }
+def write_batch(rows: DataFrame, table: str, batch: int, spec: TableSpec | None = None) -> None:
+    """Make ``rows`` the whole partition ``batch`` of ``table``.
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of ``table``: one scan over the folders of its snapshot."""
-        snap = self.snapshot(table)
-        if snap is None or snap.get("dropped"):
-            raise ValueError(f"table {table} does not exist in {self.root}")
-        schema = T.StructType.fromJson(json.loads(snap["schema"]))
-        parts = snap["parts"]
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        frames = []
-        for part in parts:
-            df = self.spark.read.schema(schema).parquet(part["path"]) if not part.get("partitioned") else (
-                self.spark.read.parquet(part["path"])
-            )
-            for column, values in part.get("exclude", {}).items():
-                df = df.where(~F.col(column).cast("string").isin(values))
-            frames.append(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
-
-    def _new_folder(self, table: str) -> str:
-        return f"{self.root}/{_DATA}/{table}/{uuid.uuid4().hex}"
-
-    def _write(self, df: DataFrame, spec: TableSpec | None, folder: str, partition_by: str | None = None) -> None:
-        if spec is not None:
-            df = df.select(*[F.col(f"`{c}`").cast(spec.type_of(c)) for c in spec.columns])
-            df = laid_out(df, spec)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(folder)
-
-    def _schema_of(self, table: str, spec: TableSpec | None, df: DataFrame) -> str:
-        return (spec.schema if spec is not None else df.schema).json()
-
-    def replace(self, table: str, df: DataFrame, spec: TableSpec | None = None) -> None:
-        """Make ``df`` the whole content of ``table``."""
-        spec = spec or SPECS.get(table)
-        folder = self._new_folder(table)
-        self._write(df, spec, folder)
-        self._publish(table, {"schema": self._schema_of(table, spec, df), "parts": [{"path": folder}]})
-
-    def has_tag(self, table: str, tag: str) -> bool:
-        """Whether a write labelled ``tag`` is already part of ``table``."""
-        snap = self.snapshot(table)
-        return bool(snap) and tag in snap.get("tags", [])
-
-    def tagged_folder(self, table: str, tag: str) -> str | None:
-        """The folder an append labelled ``tag`` wrote, if it is part of ``table``."""
-        snap = self.snapshot(table) or {}
-        for part in snap.get("parts", []):
-            if part.get("tag") == tag:
-                return part["path"]
-        return None
-
-    def append(self, table: str, df: DataFrame, spec: TableSpec | None = None, tag: str | None = None) -> bool:
-        """Add the rows of ``df`` to ``table`` without rewriting its current rows.
-
-        With a ``tag``, an append already made under that tag is not made again, so a job
-        rerun after a stop adds each batch once. Returns whether rows were added.
-        """
-        spec = spec or SPECS.get(table)
-        snap = self.snapshot(table)
-        if snap is None or snap.get("dropped"):
-            raise ValueError(f"table {table} does not exist in {self.root}")
-        if tag is not None and tag in snap.get("tags", []):
-            return False
-        folder = self._new_folder(table)
-        self._write(df, spec, folder)
-        part = {"path": folder, **({"tag": tag} if tag else {})}
-        tags = snap.get("tags", []) + ([tag] if tag else [])
-        self._publish(table, {"schema": snap["schema"], "parts": snap["parts"] + [part], "tags": tags})
-        return True
-
-    def replace_partitions(
-        self, table: str, df: DataFrame, column: str, values: Sequence[str], tag: str | None = None
-    ) -> bool:
-        """Replace, in full, the partitions ``column`` = each of ``values`` with the rows of ``df``.
-
-        ``values`` (as text) must cover every partition value ``df`` holds. Other partitions
-        are left as they are; the new rows become visible together, in one snapshot.
-        """
-        snap = self.snapshot(table)
-        if snap is None or snap.get("dropped"):
-            raise ValueError(f"table {table} does not exist in {self.root}")
-        if tag is not None and tag in snap.get("tags", []):
-            return False
-        folder = self._new_folder(table)
-        self._write(df, None, folder, partition_by=column)
-        parts = []
-        for part in snap["parts"]:
-            exclude = dict(part.get("exclude", {}))
-            exclude[column] = sorted(set(exclude.get(column, [])) | set(values))
-            parts.append({**part, "exclude": exclude})
-        parts.append({"path": folder, "partitioned": True})
-        tags = snap.get("tags", []) + ([tag] if tag else [])
-        self._publish(table, {"schema": snap["schema"], "parts": parts, "tags": tags})
-        return True
+    With a ``spec``, rows are arranged as it asks, and a NULL in a required column fails the write.
+    """
+    spark = rows.sparkSession
+    rows = rows.select(*[c for c in spark.table(table).columns if c != "batch"])
+    if spec:
+        rows = laid_out(require_not_null(rows, spec.required, spec.name), spec)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch = {int(batch)}) SELECT * FROM {{rows}}", rows=rows)
 
 
 def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -237,8 +66,3 @@ def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
     if time_columns:
         return df.hint("rebalance").sortWithinPartitions(time_columns[0])
     return df
-
-
-def as_partition_text(column: Column) -> Column:
-    """A partition value as the text that names it."""
-    return column.cast("string")
