@@ -205,22 +205,25 @@ def superseded_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_miss_lengths(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
     """Plays lost because their length misses a same-title song's duration by a hair.
 
-    Work is done per distinct (song, length) of the plays: each meets the songs rows with
-    its title, and only the few near misses are joined back to the play rows.
+    Work is done per distinct (song, length) of the plays: each meets only durations of its title
+    in its own or a neighbouring range of lengths, and the few near misses are joined back to the plays.
     """
+    length_range = 2 * tolerance
     inputs = StarInputs(spark, data_dir)
     play_rows = star.identified_plays(inputs.staging_events).where(
         F.col("song").isNotNull() & F.col("length").isNotNull()
     )
-    keys = play_rows.select("song", "length").distinct()
+    keys = play_rows.select("song", "length").distinct().withColumn("range", F.floor(F.col("length") / length_range))
+    own = F.floor(F.col("duration") / length_range)
     durations = (
         inputs.songs.select(F.col("title").alias("song"), "duration")
         .where(F.col("duration").isNotNull())
         .distinct()
+        .withColumn("range", F.explode(F.array(own - 1, own, own + 1)))
     )
     gap = F.abs(F.col("length") - F.col("duration"))
     near = (
-        keys.join(durations, "song")
+        keys.join(durations, ["song", "range"])
         .groupBy("song", "length")
         .agg(
             F.max(F.col("length") == F.col("duration")).alias("exact"),

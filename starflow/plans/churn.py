@@ -1,13 +1,16 @@
-"""Churn propensity: a per-listener score of confirming a cancellation, learned from the log.
+"""Churn propensity: a score of confirming a cancellation after a cut-off date.
 
-Features describe each listener's activity before their first cancellation step (or over
-the whole log when they never cancelled), so the label does not leak into them. A logistic
-regression from Spark ML is fitted on a deterministic share of listeners (chosen by a hash
-of the listener id) and scores every listener; the rest are held out to measure it.
+What a listener did before the cut-off describes them, and whether they cancelled later is the
+label, so cancelling listeners are observed for as long as all others. Known at the cut-off is who
+has an earlier action and no earlier cancellation. A logistic regression from Spark ML learns from
+three quarters of them, chosen by a hash of the listener's id; the rest are held out to measure it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,62 +20,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.plans.activity import known_events
-from starflow.plans.inputs import StarInputs
+from starflow.plans.inputs import StarInputs, read_input
 
-CANCEL_STEPS = ("Cancel", "Cancel Confirmed")
+CANCELLED = "Cancel Confirmed"
+PAGES = ("NextSong", "Like", "Dislike", "Add to Playlist", "Follow Artist", "Home", "Help", "Error", "Ad Break", "Upgrade", "Downgrade")
+RECENT_MS = 14 * 24 * 60 * 60 * 1000
 
-FEATURES = (
-    "events", "plays", "sessions", "active_days", "paid_share", "upgrade_views",
-    "downgrade_views", "errors", "plays_per_session",
-)
 
+def known_listeners(actions: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """One row per listener of ``actions`` known at ``cutoff`` (UTC), with features and ``cancelled``.
 
-def listener_features(records: DataFrame) -> DataFrame:
-    """One row per listener: activity features before their first cancellation step, and the label."""
-    events = known_events(records)
-    first_cancel = (
-        events.where(F.col("page").isin(*CANCEL_STEPS)).groupBy("listener").agg(F.min("ts").alias("cancel_ms"))
-    )
-    labelled = events.join(first_cancel, "listener", "left")
-    before = labelled.where(F.col("cancel_ms").isNull() | (F.col("ts") < F.col("cancel_ms")))
-    features = before.groupBy("listener").agg(
-        F.count(F.lit(1)).cast("double").alias("events"),
-        F.count_if(F.col("page") == "NextSong").cast("double").alias("plays"),
-        F.countDistinct("sessionId").cast("double").alias("sessions"),
-        F.countDistinct(F.to_date("event_time")).cast("double").alias("active_days"),
-        F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
-        F.count_if(F.col("page") == "Upgrade").cast("double").alias("upgrade_views"),
-        F.count_if(F.col("page") == "Downgrade").cast("double").alias("downgrade_views"),
-        F.count_if(F.col("status") >= 400).cast("double").alias("errors"),
-    ).withColumn("plays_per_session", F.col("plays") / F.col("sessions"))
-    confirmed = (
-        events.where(F.col("page") == "Cancel Confirmed").select("listener").distinct().withColumn("label", F.lit(1.0))
+    ``actions`` holds ``user_id``, ``ts`` in epoch milliseconds, ``page`` and ``level``. Features are
+    each page's share of the listener's actions, how much they did lately and before, and their level.
+    """
+    end = int(cutoff.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    before, cancels = F.col("ts") < end, F.col("page") == CANCELLED
+    seen = F.count_if(before)
+    counts = actions.where("user_id IS NOT NULL").groupBy("user_id").agg(
+        (F.count_if(cancels & (F.col("ts") >= end)) > 0).alias("cancelled"),
+        F.count_if(cancels & before).alias("left_before"),
+        seen.alias("seen"),
+        F.log1p(F.count_if(before & (F.col("ts") >= end - RECENT_MS))).alias("recent"),
+        F.log1p(F.count_if(F.col("ts") < end - RECENT_MS)).alias("earlier"),
+        F.coalesce(F.avg(F.when(before, (F.col("level") == "paid").cast("double"))), F.lit(0.0)).alias("paid"),
+        *[F.try_divide(F.count_if(before & (F.col("page") == p)), seen).alias(f"page_{i}") for i, p in enumerate(PAGES)],
     )
-    return features.join(confirmed, "listener", "left").fillna({"label": 0.0})
+    return counts.where("seen > 0 AND left_before = 0").drop("seen", "left_before")
 
 
-def churn_propensity(spark: SparkSession, data_dir: str, train_share: int = 70) -> DataFrame:
-    """Every listener's churn score, whether they cancelled, and whether they were trained on."""
-    data = listener_features(StarInputs(spark, data_dir).log_records).withColumn(
-        "in_training", F.pmod(F.xxhash64("listener"), F.lit(100)) < train_share
-    )
+def with_churn_score(listeners: DataFrame) -> DataFrame:
+    """Known listeners with ``held_out`` and ``score``, learned from those not held out."""
+    first_digit = F.substring(F.md5(F.col("user_id").cast("string").cast("binary")), 1, 1)
+    data = listeners.withColumn("held_out", first_digit.isin("0", "1", "2", "3")).withColumn("label", F.col("cancelled").cast("double"))
+    inputs = [c for c in listeners.columns if c not in ("user_id", "cancelled")]
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="raw", handleInvalid="keep"),
+            VectorAssembler(inputCols=inputs, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.02, maxIter=50),
         ]
-    ).fit(data.where(F.col("in_training")).fillna(0.0, subset=list(FEATURES)))
-    scored = model.transform(data.fillna(0.0, subset=list(FEATURES)))
-    return scored.select(
-        F.col("listener").cast("string").alias("user_id"),
-        vector_to_array("probability")[1].alias("churn_score"),
-        F.col("label").cast("int").alias("cancelled"),
-        "in_training",
-    )
+    ).fit(data.where("NOT held_out"))
+    return model.transform(data).withColumn("score", vector_to_array("probability")[1])
 
 
 def held_out_auc(scores: DataFrame) -> float:
-    """Area under the ROC curve of the scores on listeners not used for training."""
-    held_out = scores.where(~F.col("in_training")).withColumn("label", F.col("cancelled").cast("double"))
-    return BinaryClassificationEvaluator(rawPredictionCol="churn_score", labelCol="label").evaluate(held_out)
+    """The share of pairs of a cancelled and another held-out listener that the scores put in order."""
+    held_out = scores.where("held_out").withColumn("label", F.col("cancelled").cast("double"))
+    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(held_out)
+
+
+def churn_propensity(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2026, 11, 1)) -> DataFrame:
+    """The score of every listener of the play log who is known at ``cutoff``."""
+    events = known_events(StarInputs(spark, data_dir).log_records)
+    scores = with_churn_score(known_listeners(events.select(F.col("listener").alias("user_id"), "ts", "page", "level"), cutoff))
+    return scores.select(F.col("user_id").cast("string").alias("user_id"), F.col("score").alias("churn_score"), "cancelled", "held_out")
+
+
+def churn_propensity_held_out(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2026, 8, 1)) -> DataFrame:
+    """Scores of the account holders kept out of training; logs how well they rank cancellations."""
+    scores = with_churn_score(known_listeners(read_input(spark, data_dir, "account_actions"), cutoff))
+    logging.getLogger(__name__).info("AUC over held-out account holders: %.3f", held_out_auc(scores))
+    return scores.where("held_out").select("user_id", "cancelled", "score")
