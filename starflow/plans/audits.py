@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.functions.dates import timestamp_text
 from starflow.functions.text import utf8_bytes
 from starflow.operators.quality import foreign_key_orphans, key_violations, null_counts
 from starflow.operators.relational import key_counts
