@@ -136,16 +136,15 @@ def found_items(texts: list[str], items: Items, max_share: float) -> Iterator[tu
     for r, (known, keys, owner, offset) in enumerate(items.buckets):
         at, own = items.walks.keys(padded, starts, r, known)
         low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+        docs = np.searchsorted(begins, at, "right") - 1
         for i in np.flatnonzero(high > low):
             for k in range(low[i], high[i]):
                 # Windows of one passage point to nearly the same beginning.
-                places.add((int(owner[k]), int(at[i] - offset[k]) // 64))
+                places.add((int(owner[k]), int(docs[i]), int(at[i] - offset[k]) // 64))
     best: dict[tuple[int, int], int] = {}
-    for item, place in sorted(places):
+    for item, doc, place in sorted(places):
         pattern = items.texts[item]
         limit = int(max_share * len(pattern))
-        middle = min(max(place * 64 + len(pattern) // 2, 0), len(data) - 1)
-        doc = int(np.searchsorted(begins, middle, "right")) - 1
         low = max(begins[doc], place * 64 - limit - 8)
         high = min(begins[doc + 1] - 1, place * 64 + 64 + len(pattern) + limit + 8)
         distance = edit_distance_within(pattern, data[low:high].tobytes())

@@ -207,3 +207,13 @@ def test_edited_benchmark_passages_are_found_and_others_are_not(spark):
     found = {(r.doc_id, r.item_id) for r in got}
     assert found <= planted and len(found) >= 0.95 * len(planted)
     assert {(i, i) for i in range(0, 100, 3)} <= found
+
+
+def test_short_items_are_found_where_a_text_begins():
+    rng = random.Random(11)
+    items = [(i, " ".join(words(rng, n))) for i, n in enumerate(range(10, 26))]
+    index = decontamination.Items(items, 4)
+    for shift in range(64):
+        texts = ["x" * shift, *(f"{text} {' '.join(words(rng, 30))}" for _, text in items)]
+        found = {(text, item): distance for text, item, distance in decontamination.found_items(texts, index, 0.15)}
+        assert found == {(i + 1, i): 0 for i in range(len(items))}
