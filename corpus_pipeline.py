@@ -31,8 +31,8 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that of the least id, of each group of near duplicates."""
-    copies = linked_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    """One document, that of the least id, of each group of texts that share 80 % of their five-word shingles."""
+    copies = linked_documents(docs, words=5, percent=80).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(staged(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
 
 

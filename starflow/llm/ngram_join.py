@@ -10,11 +10,16 @@ differ in at most d shingles (a fixed share of n), so of d + 1 slices of the has
 least one holds the same shingles in both. Documents that agree in a slice meet in a cluster,
 and each cluster is searched with its own packed tree. No link is lost, and no pair is formed
 outside a cluster. Equal sets are one point from the start, so exact copies cost nothing.
+
+Below 90 % a slice holds so few shingles that unrelated sets agree in some. There documents meet by
+their rarest shingles instead: in any fixed order, linked sets of n shingles have one in common
+among the first d + 1, and with the rarest first, few others do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -28,6 +33,10 @@ GROUP_BITS = 5
 LEAF = 64
 #: Shingles that one comparing task holds, before a cluster is divided.
 TASK_SHINGLES = 1_000_000
+#: The least percentage at which slices tell unrelated sets apart.
+SLICED_FROM = 90
+#: Ranges of shingles that are counted apart from each other, as a power of two.
+RANGE_BITS = 9
 
 
 def linked_documents(
@@ -45,11 +54,11 @@ def linked_documents(
     points = staged(docs.mapInPandas(_signatures(words, percent), "doc_id long, n long, point long, slices array<long>"), "points")
 
     first = points.where("n > 0").groupBy("point").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    met = (
-        points.join(first.select("point", "doc_id"), ["point", "doc_id"], "left_semi")
-        .select("point", F.explode("slices").alias("slice"))
-        .withColumn("hub", F.min("point").over(Window.partitionBy("slice")))
-    )
+    if percent >= SLICED_FROM:
+        met = points.join(first.select("point", "doc_id"), ["point", "doc_id"], "left_semi").select("point", F.explode("slices").alias("slice"))
+    else:
+        met = rarest_shared(docs, words, percent).distinct()
+    met = met.withColumn("hub", F.min("point").over(Window.partitionBy("slice")))
     clusters = staged(star_components(met, "point", "hub"), "clusters")
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("point", "cluster")
     sizes = members.join(first, "point")
@@ -76,6 +85,17 @@ def linked_documents(
     )
 
 
+def rarest_shared(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(point, slice)``: shingles by which linked sets meet, each as the upper half of its hash.
+
+    Shingles are counted range by range. Those of one set alone link nothing but are its rarest, so
+    only what they leave of the first places goes to shared ones.
+    """
+    ranges = docs.select("text").mapInPandas(_ranges(words), "range int, batch long, owners binary, keys binary, sets binary")
+    shared = ranges.groupBy("range").applyInPandas(_shared, "range int, batch long, owners binary, keys binary, counts binary, sets binary")
+    return shared.groupBy("batch").applyInPandas(_first_shared(percent), "point long, slice long")
+
+
 def size_classes(percent: int, largest: int) -> np.ndarray:
     """Least size of each class, such that linked sizes lie in the same or in adjacent classes."""
     bounds = [1]
@@ -156,12 +176,67 @@ def _signatures(words: int, percent: int):
                     bounds = size_classes(percent, 2 * len(shingles))
                 sizes.append(len(shingles))
                 points.append(point_of(shingles))
-                slices.append(slice_keys(shingles, percent, bounds).astype(np.int64) if len(shingles) else [])
+                slices.append(slice_keys(shingles, percent, bounds).astype(np.int64) if len(shingles) and percent >= SLICED_FROM else [])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "point": points, "slices": slices})
 
     return run
 
 
+def _ranges(words: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = {point_of(s): s for s in shingles_of(batch["text"].tolist(), words) if len(s)}
+            if not sets:
+                continue
+            sizes = np.array([len(s) for s in sets.values()])
+            keys = (np.concatenate(list(sets.values())) >> np.uint64(32)).astype(np.uint32)
+            order = np.argsort(keys, kind="stable")
+            keys, owners = keys[order], np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)[order]
+            cuts = np.searchsorted(keys >> np.uint32(32 - RANGE_BITS), np.arange((1 << RANGE_BITS) + 1))
+            held = np.array([list(sets), sizes], np.int64).tobytes()
+            # Named by its content, so a repeated task gives the same name.
+            name = int.from_bytes(blake2b(held, digest_size=8).digest(), "little", signed=True)
+            spans = list(zip(cuts[:-1], cuts[1:]))
+            yield pd.DataFrame({
+                "range": np.arange(len(spans)),
+                "batch": name,
+                "owners": [owners[a:b].tobytes() for a, b in spans],
+                "keys": [keys[a:b].tobytes() for a, b in spans],
+                "sets": [held if k == name % len(spans) else b"" for k in range(len(spans))],
+            })
+
+    return run
+
+
+def _shared(group: pd.DataFrame) -> pd.DataFrame:
+    """The shingles of one range that several sets hold, with their counts."""
+    keys, owners = (np.frombuffer(b"".join(group[c]), np.uint32) for c in ("keys", "owners"))
+    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    counts = counts[which].astype(np.uint32)
+    ends = np.cumsum([len(x) // 4 for x in group["keys"]])
+    columns = {"owners": [], "keys": [], "counts": []}
+    for a, b in zip([0, *ends[:-1]], ends):
+        several = np.flatnonzero(counts[a:b] > 1) + a
+        for name, values in (("owners", owners), ("keys", keys), ("counts", counts)):
+            columns[name].append(values[several].tobytes())
+    return group[["range", "batch"]].assign(**columns, sets=group["sets"])
+
+
+def _first_shared(percent: int):
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("range")  # equal batches have one name
+        points, sizes = np.frombuffer(b"".join(group["sets"]), np.int64).reshape(2, -1)
+        owners, keys, counts = (np.frombuffer(b"".join(group[c]), np.uint32) for c in ("owners", "keys", "counts"))
+        order = np.lexsort([keys, counts, owners])
+        owners, keys = owners[order], keys[order]
+        shared = np.bincount(owners, minlength=len(points))
+        place = np.arange(len(owners)) + (sizes - shared - np.cumsum(shared) + shared)[owners]
+        first = place <= (sizes * (100 - percent) // 100)[owners]
+        return pd.DataFrame({"point": points[owners[first]], "slice": keys[first].astype(np.int64)})
+
+    return run
+
+
 def _comparison(words: int, percent: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         # Rows that share an id bring each other's texts; only a point's own set counts.

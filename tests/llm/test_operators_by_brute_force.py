@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starflow.llm import decontamination, fertility, html_text, line_dedup, ngram_join, packing, shards, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -36,29 +37,38 @@ def near_copies(rng: random.Random) -> list[tuple[int | None, str | None]]:
     return list(enumerate(texts))
 
 
-def linked_by_pairs(rows) -> dict[int, tuple[int, int]]:
+def linked_by_pairs(rows, size: int, percent: int) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, text in rows:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[i] = {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
+        sets[i] = {tuple(w[k : k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
     root = {i: i for i in sets}
     for i in sorted(sets):
         for j in sorted(sets):
-            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]) and root[i] != root[j]:
+            if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]) and root[i] != root[j]:
                 low, high = sorted((root[i], root[j]))
                 root = {k: low if v == high else v for k, v in root.items()}
     return {i: (len(sets[i]), root[i]) for i in sets}
 
 
 @pytest.mark.parametrize("task_shingles", [ngram_join.TASK_SHINGLES, 300])
-def test_linked_documents_match_all_pairs(spark, monkeypatch, task_shingles):
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_linked_documents_match_all_pairs(spark, monkeypatch, task_shingles, size, percent):
     monkeypatch.setattr(ngram_join, "TASK_SHINGLES", task_shingles)
     rows = near_copies(random.Random(3))
-    got = ngram_join.linked_documents(spark.createDataFrame(rows, DOC)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked_by_pairs(rows)
+    got = ngram_join.linked_documents(spark.createDataFrame(rows, DOC), words=size, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked_by_pairs(rows, size, percent)
     assert len(got) == len(rows)
 
 
+def test_pipeline_drops_copies_that_share_four_fifths_of_their_runs(spark):
+    text = words(random.Random(12), 104, 10_000)
+    edited = [*text[:50], "other", *text[51:], *words(random.Random(13), 10, 10_000)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(edited)), (3, " ".join(words(random.Random(14), 104)))], DOC)
+    assert all(r.component_id == r.doc_id for r in ngram_join.linked_documents(docs, words=3, percent=90).collect())
+    assert {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_token_counts_are_the_librarys_and_are_encoded_once(spark, scratch_dir):
     import sentencepiece
 
