@@ -30,13 +30,17 @@ def language_samples(
 
     The model is fitted on a bounded sample: at most ``texts`` texts and ``chars`` characters of
     each of the ``languages`` most frequent labels. A hash of the text chooses them, so the
-    sample doesn't depend on the order of rows. Empty input gives no languages.
+    sample doesn't depend on the order of rows. Copies of a text count once, however many there
+    are. Empty input gives no languages.
     """
     known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     names = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
     short = known.select("lang", F.substring("text", 1, 4 * chars // texts).alias("text")).withColumn("at", F.xxhash64("text"))
-    order = Window.partitionBy("lang").orderBy("at", "text")
-    rows = short.withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts).join(F.broadcast(names), "lang").collect()
+    # Only hashes are made distinct and ranked; the few chosen ones then fetch their texts.
+    order = Window.partitionBy("lang").orderBy("at")
+    chosen = short.select("lang", "at").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts)
+    chosen = chosen.join(F.broadcast(names), "lang")
+    rows = short.join(F.broadcast(chosen), ["lang", "at"]).groupBy("lang", "n").agg(F.min("text").alias("text")).collect()
     found: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.n)):
         found.setdefault(row.lang, []).append(row.text)

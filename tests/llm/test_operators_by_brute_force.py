@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starflow.llm import decontamination, fertility, html_text, line_dedup, ngram_join, packing, shards, token_counts
+from starflow.llm import decontamination, fertility, html_text, language, line_dedup, ngram_join, packing, shards, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOC = "doc_id long, text string"
@@ -69,6 +69,13 @@ def test_pipeline_drops_copies_that_share_four_fifths_of_their_runs(spark):
     assert {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()} == {1, 3}
 
 
+def test_copies_do_not_crowd_a_language_sample(spark):
+    texts = [" ".join(words(random.Random(i), 20)) for i in range(100)]
+    once, often = ([("en", text) for i, text in enumerate(texts) for _ in range(n(i))] for n in (lambda i: 1, lambda i: 1 + i % 40))
+    samples = [language.language_samples(spark.createDataFrame(rows, "lang string, text string")) for rows in (once, often)]
+    assert samples[0] == samples[1] and len(set(samples[1]["en"].split("\n"))) == 60
+
+
 def test_token_counts_are_the_librarys_and_are_encoded_once(spark, scratch_dir):
     import sentencepiece
 
