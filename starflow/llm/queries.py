@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starflow.llm.collocations import collocations
 from starflow.llm.decontamination import contaminated
 from starflow.llm.fertility import COUNTS, with_quality
 from starflow.llm.html_text import main_text
@@ -19,6 +20,8 @@ from starflow.llm.language import language_samples, with_language
 from starflow.llm.line_dedup import without_repeated_lines
 from starflow.llm.ngram_join import linked_documents
 from starflow.llm.packing import packed, token_pieces
+from starflow.llm.piece_encoding import decoded, encoded
+from starflow.llm.ranked_search import ranked_search
 from starflow.llm.shards import sharded
 from starflow.llm.token_counts import token_counts
 from starflow.llm.toxicity import labelled_sample, train, with_toxicity
@@ -106,3 +109,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark text or a lightly edited form of it."""
     return contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that agree best with each benchmark text."""
+    return ranked_search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), top=10)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    model = tokenizer("piece_bpe_32k.model", tokenizers)
+    docs = table(spark, data_dir, "documents").select("doc_id", encoded(F.col("text"), model).alias("ids"))
+    docs = docs.withColumn("decoded", decoded(F.col("ids"), model))
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return docs.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, data_dir, "documents"), top=2000)
