@@ -24,7 +24,7 @@ from starflow.llm.text import PLACES, mixed, portions, staged, words_of
 #: Pairs that one pass over the documents grows at most; more take further passes.
 PASS_PAIRS = 2_000_000
 #: Characters that are counted together before Spark adds up the counts.
-PORTION = 1 << 22
+PORTION = 1 << 20
 #: Parts of a language that are ranked on their own first.
 PARTS = 64
 SCALE = 1_000_000

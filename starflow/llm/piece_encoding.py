@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from starflow.llm.text import portions
 
 #: Words whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+#: Characters of new words that are merged together.
+MERGED_CHARS = 1 << 18
 SPACE = "▁"
 #: The rank of neighbours that don't merge.
 NEVER = np.iinfo(np.int32).max
@@ -64,6 +66,20 @@ def decoded(ids: Column, model_file: str) -> Column:
     return text(ids)
 
 
+def encoded_and_decoded(text: Column, model_file: str) -> Column:
+    """A struct of the ids of :func:`encoded` and their :func:`decoded` text, made by one Python worker."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        model, found = piece_model(model_file), []
+        texts = texts.fillna("").tolist()
+        for part in portions(texts):
+            found += model.encode(texts[part])
+        return pd.DataFrame({"ids": found, "decoded": [model.decode(ids) for ids in found]}, dtype=object)
+
+    return both.asNondeterministic()(text)
+
+
 @lru_cache(maxsize=2)
 def piece_model(model_file: str) -> PieceModel:
     """The model of this Python worker."""
@@ -126,7 +142,7 @@ class PieceModel(dict):
             self.clear()
         words = [self.words.findall(" " + text.replace(SPACE, " ")) if text else [] for text in texts]
         missing = [word for word in set(chain.from_iterable(words)) if word not in self]
-        for part in portions(missing):
+        for part in portions(missing, MERGED_CHARS):
             self.update(zip(missing[part], self.merged(missing[part])))
         return [b"".join([self.begin, *map(self.__getitem__, found), self.end]) for found in words]
 

@@ -20,7 +20,7 @@ from starflow.llm.language import language_samples, with_language
 from starflow.llm.line_dedup import without_repeated_lines
 from starflow.llm.ngram_join import linked_documents
 from starflow.llm.packing import packed, token_pieces
-from starflow.llm.piece_encoding import decoded, encoded
+from starflow.llm.piece_encoding import encoded_and_decoded
 from starflow.llm.ranked_search import ranked_search
 from starflow.llm.shards import sharded
 from starflow.llm.token_counts import token_counts
@@ -119,10 +119,11 @@ def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     model = tokenizer("piece_bpe_32k.model", tokenizers)
-    docs = table(spark, data_dir, "documents").select("doc_id", encoded(F.col("text"), model).alias("ids"))
-    docs = docs.withColumn("decoded", decoded(F.col("ids"), model))
-    n_tokens = (F.octet_length("ids") / 4).cast("long")
-    return docs.select("doc_id", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = table(spark, data_dir, "documents").select("doc_id", encoded_and_decoded(F.col("text"), model).alias("coded"))
+    n_tokens = (F.octet_length("coded.ids") / 4).cast("long")
+    return docs.select(
+        "doc_id", n_tokens.alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"), F.sha2("coded.decoded", 256).alias("decoded_sha256")
+    )
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,7 +142,8 @@ def test_pieces_equal_the_library(spark):
     texts = [None, *odd_texts()]
     docs = documents(spark, [(i, text, "en") for i, text in enumerate(texts)]).withColumn("ids", piece_encoding.encoded(F.col("text"), model_file))
     rows = docs.select("doc_id", "ids", piece_encoding.decoded(F.col("ids"), model_file).alias("decoded")).collect()
-    assert len(rows) == len(texts)
+    both = docs.select("doc_id", piece_encoding.encoded_and_decoded(F.col("text"), model_file).alias("both")).select("doc_id", "both.*")
+    assert sorted(both.collect()) == sorted(rows) and len(rows) == len(texts)
     for i, coded, decoded in rows:
         ids = library.encode(texts[i] or "", add_bos=True, add_eos=True)
         assert bytes(coded) == struct.pack(f"<{len(ids)}I", *ids), texts[i]
