@@ -24,7 +24,7 @@ from starflow.llm.text import PLACES, mixed, portions, staged, words_of
 #: Pairs that one pass over the documents grows at most; more take further passes.
 PASS_PAIRS = 2_000_000
 #: Characters that are counted together before Spark adds up the counts.
-PORTION = 1 << 20
+PORTION = 1 << 21
 #: Parts of a language that are ranked on their own first.
 PARTS = 64
 SCALE = 1_000_000
@@ -55,7 +55,8 @@ def collocations(
     """
     rows = docs.select(F.coalesce(F.col(lang), F.lit(UNDETERMINED)).alias("lang"), F.col(text).alias("text")).where("text is not null")
     counts = rows.mapInArrow(_counted, "lang string, word string, w1 long, w2 long, n long")
-    counts = counts.groupBy("lang", "word", "w1", "w2").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("w1").isNull())
+    # Tasks have added up their own counts: to hash them again before the shuffle takes memory and gains little.
+    counts = counts.repartition("lang", "word", "w1", "w2").groupBy("lang", "word", "w1", "w2").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("w1").isNull())
     counts = staged(counts, "phrase-counts")
     totals = counts.where("w1 is null").select("lang", "n")
     words = counts.where("word is not null").select("lang", "word", "w1", "n")
