@@ -41,7 +41,7 @@ def listener_number(user_id_text: Column | str) -> Column:
     Text that is not a run of ASCII digits gives NULL here; the typed load rejects it.
     """
     c = _col(user_id_text)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("decimal(38,0)").try_cast("bigint"))
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def listener_text(user_id_text: Column | str) -> Column:

@@ -156,15 +156,17 @@ def build_songplays(
     songs: DataFrame,
     id_offset: int = 0,
     guard: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Plays by known listeners matched to artists by name and to songs by title and length.
 
     One fact row per (play, matching artist row, matching song row); unmatched plays give
     none, repeated plays give repeated rows. ``songplay_id`` is unique and starts at
-    ``id_offset``. With ``guard`` a NULL in a required column fails the job.
+    ``id_offset``. With ``guard`` a NULL in a required column fails the job. Event columns of
+    ``keep`` are added as they are.
     """
     play_rows = identified_plays(staged_events).select(
-        "ts", "userId", "level", "sessionId", "location", "userAgent", *_MATCH_KEYS
+        "ts", "userId", "level", "sessionId", "location", "userAgent", *_MATCH_KEYS, *keep
     )
     matched = play_rows.join(song_matches(play_rows, artists, songs), _MATCH_KEYS)
     fact = matched.select(
@@ -176,8 +178,9 @@ def build_songplays(
         F.col("sessionId").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *keep,
     )
-    fact = with_row_ids(fact, "songplay_id", id_offset).select(*SONGPLAYS.columns)
+    fact = with_row_ids(fact, "songplay_id", id_offset).select(*SONGPLAYS.columns, *keep)
     return require_not_null(fact, SONGPLAYS.required, SONGPLAYS.name) if guard else fact
 
 

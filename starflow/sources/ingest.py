@@ -38,6 +38,9 @@ _INT_RANGES = {
 # Columns whose text must be plain digits: the listener id takes no sign and no blanks.
 _DIGITS_ONLY = frozenset({"userId"})
 
+# Text columns that hold a number, written with one decimal however the source spells it.
+_NUMBER_TEXT = frozenset({"registration"})
+
 
 @dataclass(frozen=True)
 class Converted:
@@ -61,7 +64,12 @@ def _text_of_number(source: Column, dtype: T.DataType) -> Column:
 
 
 def _to_string(column: str, source: Column, dtype: T.DataType, limit: int, cut: bool) -> Converted:
-    text = source if isinstance(dtype, T.StringType) else _text_of_number(source, dtype)
+    if isinstance(dtype, T.StringType):
+        text = source
+        if column in _NUMBER_TEXT:
+            text = F.coalesce(_text_of_number(source.try_cast("double"), T.DoubleType()), source)
+    else:
+        text = _text_of_number(source, dtype)
     if cut:
         return Converted(utf8_prefix(text, limit), F.lit(None).cast("string"))
     problem = F.when(F.octet_length(text) > limit, F.lit(f"too_long:{column}"))
@@ -72,7 +80,7 @@ def _to_integer(column: str, source: Column, dtype: T.DataType, target: str) ->
     low, high = _INT_RANGES[target]
     if isinstance(dtype, T.StringType):
         text = F.nullif(source, F.lit(""))
-        pattern = "^[0-9]+$" if column in _DIGITS_ONLY else "^-?[0-9]+$"
+        pattern = r"\A[0-9]+\z" if column in _DIGITS_ONLY else r"\A-?[0-9]+\z"
         # A well-formed number too large for a bigint cannot fit the column either.
         number = text.try_cast("bigint")
         well_formed = text.rlike(pattern) & number.isNotNull()

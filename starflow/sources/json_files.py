@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,7 +52,7 @@ def read_json_paths(
     """Records holding the value of each JSON path, and the paths to use over them.
 
     When every path names a top-level field, the fields are read directly. Deeper paths
-    are evaluated on each line's text with ``get_json_object``; a malformed line fails the job.
+    are evaluated on each parsed line; a malformed line fails the job.
     """
     steps = [parse_json_path(p) for p in paths]
     if all(len(s) == 1 for s in steps):
@@ -63,14 +63,33 @@ def read_json_paths(
         .text(path)
         .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
     )
-    malformed = F.concat(F.lit("malformed JSON in "), SOURCE_FILE)
-    parses = F.try_parse_json("value").isNotNull()
-    lines = lines.where(F.trim("value") != "").withColumn(
-        "value", F.when(parses, F.col("value")).otherwise(F.raise_error(malformed))
-    )
-    values = [F.get_json_object("value", p).alias(f"_path_{i}") for i, p in enumerate(paths)]
-    records = lines.select(*values, SOURCE_FILE)
-    return records, [f"$['_path_{i}']" for i in range(len(paths))]
+    records = json_line_values(lines.where(F.trim("value") != ""), "value", paths, F.col(SOURCE_FILE), keep=[SOURCE_FILE])
+    return records, value_paths(len(paths))
+
+
+def value_paths(n: int) -> list[str]:
+    """The paths to use over the values of :func:`json_line_values`."""
+    return [f"$['_path_{i}']" for i in range(n)]
+
+
+def json_line_values(lines: DataFrame, line: str, paths: Sequence[str], where: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """The value at each JSON path of every line as text (``_path_0``, ``_path_1``, ...), and the columns ``keep``.
+
+    Each line is parsed once. One that isn't a single JSON object fails the job, which names
+    ``where``. How an object is spelled (order of fields, blanks, escapes, quoted numbers) makes no
+    difference; names match case-sensitively, and missing or ``null`` fields give NULL.
+    """
+    # Within brackets, anything that follows the object makes the line invalid or a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
+    single = F.ltrim(line).startswith("{") & parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    malformed = F.raise_error(F.concat(F.lit("malformed JSON in "), where))
+    parsed = lines.select(F.when(F.coalesce(single, F.lit(False)), parsed).otherwise(malformed).alias("_parsed"), *keep)
+    return parsed.select(*[F.try_variant_get("_parsed", _variant_path(p), "string").alias(f"_path_{i}") for i, p in enumerate(paths)], *keep)
+
+
+def _variant_path(path: str) -> str:
+    steps = [f"[{step}]" if isinstance(step, int) else f'["{step}"]' if "'" in step else f"['{step}']" for step in parse_json_path(path)]
+    return "$[0]" + "".join(steps)
 
 
 def load_log_json(spark: SparkSession, path: str, mapping: DataFrame | Sequence[str]) -> DataFrame:

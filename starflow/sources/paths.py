@@ -87,22 +87,22 @@ def read_mapping_file(spark: SparkSession, path: str) -> DataFrame:
     return content.select(F.posexplode("jsonpaths").alias("position", "path")).withColumn("position", F.col("position") + 1)
 
 
+def mapping_in(content: DataFrame, column: str) -> DataFrame:
+    """The mapping (``position``, ``path``) of JSON text whose ``jsonpaths`` lists one path per column."""
+    paths = F.from_json(column, "jsonpaths array<string>", {"mode": "FAILFAST"})["jsonpaths"]
+    return content.select(F.posexplode(paths).alias("position", "path")).withColumn("position", F.col("position") + 1)
+
+
 def read_path_mapping(mapping: DataFrame, n_columns: int) -> list[str]:
     """The paths of a mapping frame (``position``, ``path``) in position order.
 
     Fails before any data is read unless positions 1 to ``n_columns`` each hold exactly one
     non-null path and no other position is present.
     """
-    mapping = mapping.select(F.col("position").cast("int").alias("position"), "path")
-    wanted = F.col("position").between(1, n_columns) & F.col("path").isNotNull()
-    rows, good, positions = mapping.agg(
-        F.count(F.lit(1)), F.count_if(wanted), F.count_distinct(F.when(wanted, F.col("position")))
-    ).first()
-    if not rows == good == positions == n_columns:
-        raise PathMappingError(
-            f"path mapping has {rows} rows, {good} of them usable, for {positions} of {n_columns} columns"
-        )
-    by_position = {row.position: row.path for row in mapping.collect()}
+    rows = mapping.select(F.col("position").cast("int"), "path").limit(n_columns + 1).collect()
+    by_position = {row.position: row.path for row in rows if row.path is not None}
+    if len(rows) != n_columns or set(by_position) != set(range(1, n_columns + 1)):
+        raise PathMappingError(f"the path mapping must have one path for each of {n_columns} columns, not {rows}")
     paths = [by_position[i] for i in range(1, n_columns + 1)]
     for path in paths:
         parse_json_path(path)

@@ -3,7 +3,8 @@
 Every table is partitioned by ``batch``, the number of the load that wrote its rows, so a load
 started again overwrites its own partition and leaves all others alone. ``spark.sql`` and
 ``spark.table`` read the tables by name. To continue after the application ends, the session
-needs a persistent catalog, such as a metastore. Dropping a table leaves its files in place.
+needs a persistent catalog, such as a metastore. The catalog owns the files, so a dropped or
+replaced table and an overwritten partition leave none behind.
 """
 
 from __future__ import annotations
@@ -30,29 +31,29 @@ def open_database(spark: SparkSession, name: str | None = None) -> str:
 
 
 def create_table(spark: SparkSession, table: str, schema: T.StructType, partition: str = "batch bigint") -> None:
-    """Create ``database.table`` empty in a new folder, unless it exists.
+    """Create ``database.table`` empty, unless it exists.
 
     ``partition`` is the name and type of its last column. An overwriting insert replaces only the
     partitions that it has rows for.
     """
-    database, name = table.split(".")
-    folder = f"{spark.catalog.getDatabase(database).locationUri}/{name}-{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {partition}) USING parquet "
-        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition.split()[0]}) LOCATION '{folder}'"
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition.split()[0]})"
     )
 
 
-def write_batch(rows: DataFrame, table: str, batch: int, spec: TableSpec | None = None) -> None:
+def write_batch(rows: DataFrame, table: str, batch: int, spec: TableSpec | None = None, arranged: bool = False) -> None:
     """Make ``rows`` the whole partition ``batch`` of ``table``.
 
-    With a ``spec``, rows are arranged as it asks, and a NULL in a required column fails the write.
+    With a ``spec``, rows are arranged as it asks unless they are ``arranged`` already, and a NULL in
+    a required column fails the write.
     """
     spark = rows.sparkSession
     rows = rows.select(*[c for c in spark.table(table).columns if c != "batch"])
     if spec:
-        rows = laid_out(require_not_null(rows, spec.required, spec.name), spec)
+        rows = require_not_null(rows, spec.required, spec.name)
+        rows = rows if arranged else laid_out(rows, spec)
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch = {int(batch)}) SELECT * FROM {{rows}}", rows=rows)
 
 
