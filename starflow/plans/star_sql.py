@@ -12,7 +12,7 @@ the jobs use, so the two agree only if both read the rules the same way.
 from __future__ import annotations
 
 
-def _cut(column: str, limit: int) -> str:
+def cut(column: str, limit: int) -> str:
     """SQL for the longest whole-character prefix of ``column`` within ``limit`` UTF-8 bytes."""
     cuts = ", ".join(f"try(decode(encode({column})[1:{limit - k}]))" for k in range(4))
     return f"CASE WHEN strlen({column}) <= {limit} THEN {column} ELSE coalesce({cuts}) END"
@@ -27,11 +27,11 @@ WITH RECURSIVE staging_events AS (
          epoch_ms(ts) AS ts, userAgent, CAST(NULLIF(userId, '') AS INTEGER) AS userId
   FROM listen_events
 ), staging_songs AS (
-  SELECT {_cut('artist_id', 256)} AS artist_id, artist_latitude,
-         {_cut('artist_location', 256)} AS artist_location, artist_longitude,
-         {_cut('artist_name', 1000)} AS artist_name, duration,
-         CAST(num_songs AS SMALLINT) AS num_songs, {_cut('song_id', 256)} AS song_id,
-         {_cut('title', 1000)} AS title, CAST(year AS SMALLINT) AS year
+  SELECT {cut('artist_id', 256)} AS artist_id, artist_latitude,
+         {cut('artist_location', 256)} AS artist_location, artist_longitude,
+         {cut('artist_name', 1000)} AS artist_name, duration,
+         CAST(num_songs AS SMALLINT) AS num_songs, {cut('song_id', 256)} AS song_id,
+         {cut('title', 1000)} AS title, CAST(year AS SMALLINT) AS year
   FROM song_records
 ), staged_plays AS (
   SELECT * FROM staging_events WHERE page = 'NextSong'

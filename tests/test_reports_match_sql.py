@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from starflow.plans import activity, audits, build, catalog, erasure, links, listening, refresh, related
+from starflow.plans import activity, audits, build, catalog, erasure, links, listening, recommend, refresh, related, updates
 from starflow.plans.star_sql import with_star_schema
 from tests.compare import assert_same_rows
 
-MODULES = (build, audits, listening, activity, catalog, refresh, related, erasure, links)
+MODULES = (build, audits, listening, activity, catalog, refresh, related, erasure, links, recommend, updates)
 CASES = [
     (module, name[: -len("_SQL")].lower())
     for module in MODULES
