@@ -24,7 +24,7 @@ from starflow.llm.text import portions, staged
 #: Examples that one task packs, about.
 TASK_ITEMS = 8_000
 #: Words whose ids a Python worker remembers at most.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
