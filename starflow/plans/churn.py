@@ -9,7 +9,6 @@ three quarters of them, chosen by a hash of the listener's id; the rest are held
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -77,7 +76,7 @@ def churn_propensity(spark: SparkSession, data_dir: str, cutoff: dt.datetime = d
 
 
 def churn_propensity_held_out(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2026, 8, 1)) -> DataFrame:
-    """Scores of the account holders kept out of training; logs how well they rank cancellations."""
+    """Scores of the account holders kept out of training; prints how well they rank cancellations."""
     scores = with_churn_score(known_listeners(read_input(spark, data_dir, "account_actions"), cutoff))
-    logging.getLogger(__name__).info("AUC over held-out account holders: %.3f", held_out_auc(scores))
+    print(f"AUC over held-out account holders: {held_out_auc(scores):.3f}")
     return scores.where("held_out").select("user_id", "cancelled", "score")

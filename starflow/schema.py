@@ -26,6 +26,8 @@ class TableSpec:
     foreign_keys: dict[str, tuple[str, str]] = field(default_factory=dict)
     layout: tuple[str, ...] = ()
     spread_evenly: bool = False
+    # Rows come in the order they are to be stored in.
+    in_order: bool = False
 
     @property
     def columns(self) -> list[str]:

@@ -43,22 +43,22 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, partitio
     )
 
 
-def write_batch(rows: DataFrame, table: str, batch: int, spec: TableSpec | None = None, arranged: bool = False) -> None:
+def write_batch(rows: DataFrame, table: str, batch: int, spec: TableSpec | None = None) -> None:
     """Make ``rows`` the whole partition ``batch`` of ``table``.
 
-    With a ``spec``, rows are arranged as it asks unless they are ``arranged`` already, and a NULL in
-    a required column fails the write.
+    With a ``spec``, rows are arranged as it asks, and a NULL in a required column fails the write.
     """
     spark = rows.sparkSession
     rows = rows.select(*[c for c in spark.table(table).columns if c != "batch"])
     if spec:
-        rows = require_not_null(rows, spec.required, spec.name)
-        rows = rows if arranged else laid_out(rows, spec)
+        rows = laid_out(require_not_null(rows, spec.required, spec.name), spec)
     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch = {int(batch)}) SELECT * FROM {{rows}}", rows=rows)
 
 
 def laid_out(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Arrange rows for writing as ``spec`` asks: by key, evenly, or by time."""
+    """Arrange rows for writing as ``spec`` asks: by key, evenly, by time, or as they come."""
+    if spec.in_order:
+        return df
     if spec.layout:
         return df.repartition(*spec.layout).sortWithinPartitions(*spec.layout)
     if spec.spread_evenly:
