@@ -16,30 +16,29 @@ from pyspark.sql import functions as F
 
 from starflow.llm.text import portions
 
-#: Characters that one lane of the parse holds; a phrase ends with its lane.
+#: Bytes that one lane of the parse holds; a phrase ends with its lane.
 LANE = 256
-PAD, SPACE, UNKNOWN = 0, 1, 2
+SPACE = 32
 #: The language of texts without letters.
 UNDETERMINED = "und"
 
 
 def language_samples(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 60, chars: int = 20_000, languages: int = 200
+    labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = 60, chars: int = 20_000, total: int = 1_000_000
 ) -> dict[str, str]:
     """Sample text per language for :func:`with_language`, from rows with a text and a label.
 
     The model is fitted on a bounded sample: at most ``texts`` texts and ``chars`` characters of
-    each of the ``languages`` most frequent labels. A hash of the text chooses them, so the
-    sample doesn't depend on the order of rows. Copies of a text count once, however many there
-    are. Empty input gives no languages.
+    each label. Every label takes part; where ``total`` characters don't suffice for all, each gets
+    an equal share of them. A hash of the text chooses the texts, so the sample doesn't depend on the
+    order of rows. Copies of a text count once, however many there are. Empty input gives no languages.
     """
     known = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    names = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
-    short = known.select("lang", F.substring("text", 1, 4 * chars // texts).alias("text")).withColumn("at", F.xxhash64("text"))
+    chars = min(chars, total // max(1, known.select("lang").distinct().count()))
+    short = known.select("lang", F.substring("text", 1, max(1, 4 * chars // texts)).alias("text")).withColumn("at", F.xxhash64("text"))
     # Only hashes are made distinct and ranked; the few chosen ones then fetch their texts.
     order = Window.partitionBy("lang").orderBy("at")
     chosen = short.select("lang", "at").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts)
-    chosen = chosen.join(F.broadcast(names), "lang")
     rows = short.join(F.broadcast(chosen), ["lang", "at"]).groupBy("lang", "n").agg(F.min("text").alias("text")).collect()
     found: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.n)):
@@ -83,49 +82,63 @@ def _predicted(samples: dict[str, str]):
 
 
 def phrase_counts(texts: list[str], samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases that each text (row) needs in each language (column), and whether it has letters."""
-    symbols, width, automata = _automata(samples)
-    lowered = [text.lower() for text in texts]
-    stream = symbols[np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)]
-    owner = np.repeat(np.arange(len(texts)), [len(text) for text in lowered])
-    # One space stands for all that lies between two words.
-    kept = (stream != SPACE) | (np.concatenate([[PAD], stream[:-1]]) != SPACE)
-    stream, owner = stream[kept], owner[kept]
-    lengths = np.bincount(owner, minlength=len(texts))
-    letters = np.bincount(owner[stream != SPACE], minlength=len(texts)) > 0
+    """Phrases that each text (row) needs in each language (column), and whether it has letters.
+
+    A phrase is the longest run of bytes that the sample holds, or one byte that it lacks.
+    """
+    data, ends = letters_only(texts)
+    lengths = np.diff(np.concatenate([[-1], ends])) - 1
+    letters = np.add.reduceat(data > SPACE, ends - lengths, dtype=np.int64) > 0 if texts else np.zeros(0, bool)
     lanes = -(-lengths // LANE)
     shift = (np.cumsum(lanes) - lanes) * LANE - (np.cumsum(lengths) - lengths)
-    table = np.full(int(lanes.sum()) * LANE, PAD, np.uint8)
-    table[np.arange(len(stream)) + np.repeat(shift, lengths)] = stream
-    steps = np.ascontiguousarray(table.reshape(-1, LANE).T).astype(np.int32)
+    table = np.zeros(int(lanes.sum()) * LANE, np.uint8)
+    table[np.arange(lengths.sum()) + np.repeat(shift, lengths)] = data[data > 0]
+    steps = np.ascontiguousarray(table.reshape(-1, LANE).T)
     text_of_lane = np.repeat(np.arange(len(texts)), lanes)
-    counts = np.empty((len(texts), len(automata)))
-    for k, moves in enumerate(automata):
+    counts = np.empty((len(texts), len(samples)))
+    for k, (symbols, moves) in enumerate(_automata(samples)):
         state, phrases = np.zeros(steps.shape[1], np.int32), np.zeros(steps.shape[1], np.int32)
         for step in steps:
-            move = moves[state + step]
+            move = moves[state + symbols[step]]
             phrases += move & 1
             state = move >> 1
         counts[:, k] = np.bincount(text_of_lane, weights=phrases + 1, minlength=len(texts))
     return counts, letters
 
 
+def letters_only(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased letters of all texts as UTF-8, one space for all between two words, and where each text's 0 is."""
+    points = np.frombuffer("\0".join([*(text.replace("\0", " ").lower() for text in texts), ""]).encode("utf-32-le"), np.uint32)
+    points = np.where(_letters()[points] | (points == 0), points, np.uint32(SPACE))
+    points = points[(points != SPACE) | (np.concatenate([[0], points[:-1]]) != SPACE)]
+    data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    return data, np.flatnonzero(data == 0)
+
+
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    return np.array([chr(i).isalpha() for i in range(0x110000)])
+
+
 @lru_cache(maxsize=1)
-def _automata(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, int, list[np.ndarray]]:
-    """Symbols of all code points, and for each language its moves: ``next state * 2 + phrase ends``."""
-    cleaned = ["".join(c if c.isalpha() else " " for c in sample.lower()) for _, sample in samples]
-    alphabet = sorted(set("".join(cleaned)) - {" "}, key=lambda c: (-sum(s.count(c) for s in cleaned), c))[:250]
-    symbols = np.where([chr(i).isalpha() for i in range(0x110000)], UNKNOWN, SPACE).astype(np.uint8)
-    symbols[[ord(c) for c in alphabet]] = np.arange(len(alphabet)) + UNKNOWN + 1
-    width = len(alphabet) + UNKNOWN + 1
-    return symbols, width, [_moves(symbols[[ord(c) for c in " ".join(s.split())]].tolist(), width) for s in cleaned]
-
-
-def _moves(sample: list[int], width: int) -> np.ndarray:
-    """The suffix automaton of ``sample`` as a table of moves that restarts where a phrase ends."""
+def _automata(samples: tuple[tuple[str, str], ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each language the symbol of every byte, and the moves: ``next state * 2 + phrase ends``."""
+    return [_moves(letters_only([sample])[0][:-1]) for _, sample in samples]
+
+
+def _moves(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of all bytes, and the suffix automaton of ``sample`` as a table of moves that restarts where a phrase ends.
+
+    Symbol 0 fills a lane's end, 1 is every byte that the sample lacks.
+    """
+    own = np.unique(sample)
+    symbols = np.ones(256, np.int32)
+    symbols[0] = 0
+    symbols[own] = np.arange(len(own)) + 2
+    width = len(own) + 2
     edges: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
-    for symbol in sample:
+    for symbol in symbols[sample].tolist():
         new, at = len(edges), last
         edges.append({})
         length.append(length[last] + 1)
@@ -147,11 +160,13 @@ def _moves(sample: list[int], width: int) -> np.ndarray:
                 target = copy
             link[new] = target
         last = new
-    start = np.zeros(width, np.int32)
+    # After a byte that the sample lacks, whatever follows begins a phrase.
+    lost = len(edges)
+    start = np.full(width, lost * 2 * width, np.int32)
     start[list(edges[0])] = np.array(list(edges[0].values()), np.int32) * (2 * width)
-    table = np.tile(start | 1, (len(edges), 1))
+    table = np.tile(start | 1, (lost + 1, 1))
+    table[0] = start
     for state, out in enumerate(edges):
         table[state, list(out)] = np.array(list(out.values()), np.int32) * (2 * width)
-    table[:, PAD] = np.arange(len(edges)) * (2 * width)
-    return table.ravel()
-
+    table[:, 0] = np.arange(lost + 1) * (2 * width)
+    return symbols, table.ravel()

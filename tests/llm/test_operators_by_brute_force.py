@@ -234,3 +234,40 @@ def test_short_items_are_found_where_a_text_begins():
         texts = ["x" * shift, *(f"{text} {' '.join(words(rng, 30))}" for _, text in items)]
         found = {(text, item): distance for text, item, distance in decontamination.found_items(texts, index, 0.15)}
         assert found == {(i + 1, i): 0 for i in range(len(items))}
+
+
+def phrases(text: str, sample: str) -> int:
+    """Longest matches with ``sample``, one after the other."""
+    letters = lambda x: re.sub(" +", " ", "".join(c if c.isalpha() else " " for c in x.lower())).encode()
+    data, known, n = letters(text), letters(sample), 0
+    for lane in (data[k : k + language.LANE] for k in range(0, len(data), language.LANE)):
+        while lane:
+            size = 1
+            while size < len(lane) and lane[: size + 1] in known:
+                size += 1
+            lane, n = lane[size:], n + 1
+    return n
+
+
+def test_phrase_counts_match_a_plain_parse():
+    rng = random.Random(15)
+    texts = ["", " ", ".\0a", *("".join(rng.choice("abc é語dx .\n") for _ in range(rng.randrange(700))) for _ in range(60))]
+    samples = tuple((name, "".join(rng.choice(letters) for _ in range(300))) for name, letters in [("a", "abc é ."), ("b", "語dx "), ("c", " ")])
+    counts, has_letters = language.phrase_counts(texts, samples)
+    assert counts.tolist() == [[phrases(text, sample) for _, sample in samples] for text in texts]
+    assert has_letters.tolist() == [any(map(str.isalpha, text)) for text in texts]
+
+
+def test_languages_with_thousands_of_letters_are_told_apart():
+    rng = random.Random(16)
+    scripts = [[chr(0x4E00 + i) for i in range(k, 3000, 2)] for k in (0, 1)]
+    text = lambda script, n: " ".join("".join(rng.choices(script, k=2)) for _ in range(n))
+    samples = tuple((str(k), text(script, 5000)) for k, script in enumerate(scripts))
+    counts, _ = language.phrase_counts([text(script, 30) for script in scripts for _ in range(50)], samples)
+    assert counts.argmin(1).tolist() == [0] * 50 + [1] * 50
+
+
+def test_every_language_has_a_sample(spark):
+    rows = [(f"l{i}", " ".join(words(random.Random(i), 50))) for i in range(300)]
+    samples = language.language_samples(spark.createDataFrame(rows, "lang string, text string"), total=30_000)
+    assert len(samples) == 300 and all(0 < len(sample) <= 100 for sample in samples.values())
