@@ -3,7 +3,7 @@
 A subword vocabulary knows ordinary writing: it needs few tokens per letter, falls back to
 single bytes rarely, and uses many different tokens. Text that departs from its language in one of these
 (symbols strewn in, lists of fragments, capitals throughout, one phrase over and over) shows it.
-The bands of what is ordinary are quartiles over all documents of a language.
+The bands of what is ordinary are quartiles over all distinct texts of a language.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.llm.text import BLANKS, portions, runs_of, staged, words_of
@@ -35,22 +35,27 @@ def with_quality(docs: DataFrame, model_file: str, text: str = "text", lang: str
     repeated five-word runs. ``kept`` further asks that each rate lies in the band of its
     language: ``width`` deviations (from the quartiles) around the median, wider for short texts,
     whose rates vary more. Letters per token may miss it on either side, the share of bytes
-    only above, the entropy only below. A NULL language is a language of its own; a NULL text is empty. Columns of
-    ``docs`` with the names of new ones are replaced.
+    only above, the entropy only below. Copies of a text count once in the bands. A NULL language is a
+    language of its own; a NULL text is empty; an empty table gives no rows. Columns of ``docs`` with the
+    names of new ones are replaced.
     """
-    names = [c for c in docs.columns if c not in (text, "base_failed", "kept", "n_tokens", "_lang", "_m", *COUNTS, *RATES)]
-    language = F.coalesce(F.col(lang), F.lit("")).alias("_lang")
-    measured = docs.select(*names, language, _measured(model_file)(F.col(text)).alias("_m")).select(*names, "_lang", "_m.*")
-    measured = staged(measured, "fertility")
-    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"_{c}") for c in RATES]
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    bands = measured.where(~failed).groupBy("_lang").agg(*quartiles)
-    slack = F.lit(width) * F.sqrt(1 + 300 / F.greatest("n_tokens", F.lit(1)))
-    off = {c: (F.col(c) - F.col(f"_{c}")[1]) / F.greatest((F.col(f"_{c}")[2] - F.col(f"_{c}")[0]) / 1.35, F.lit(least)) for c, least in zip(RATES, (0.03, 0.005, 0.02))}
-    ordinary = (F.abs(off["letters_per_token"]) <= slack) & (off["byte_share"] <= slack) & (off["entropy"] >= -slack)
-    return measured.join(bands, "_lang", "left").select(
-        *names, *COUNTS, "n_tokens", *RATES, failed.alias("base_failed"), (~failed & F.coalesce(ordinary, F.lit(True))).alias("kept")
-    )
+    names = [c for c in docs.columns if c not in (text, "base_failed", "kept", "n_tokens", *COUNTS, *RATES)]
+    language = F.coalesce(F.col(lang), F.lit("")).alias("language")
+    measured = staged(docs.select(F.struct(*names).alias("row"), language, _measured(model_file)(F.col(text)).alias("m")), "fertility")
+    quartiles = [F.percentile_approx(f"m.{c}", [0.25, 0.5, 0.75], 1000).alias(c) for c in RATES]
+    failed = (F.col("m.n_words") < 10) | (100 * F.col("m.n_repeat_words") > 20 * F.col("m.n_words"))
+    # Equal texts have equal measures. The written bands are small enough for Spark to broadcast, unless there are millions.
+    bands = staged(measured.where(~failed).select("language", "m").distinct().groupBy("language").agg(*quartiles), "bands")
+    bands = bands.select("language", F.struct(*RATES).alias("band"))
+
+    def off(rate: str, least: float) -> Column:
+        low, middle, high = (F.col(f"band.{rate}")[i] for i in range(3))
+        return (F.col(f"m.{rate}") - middle) / F.greatest((high - low) / 1.35, F.lit(least))
+
+    slack = F.lit(width) * F.sqrt(1 + 300 / F.greatest("m.n_tokens", F.lit(1)))
+    ordinary = (F.abs(off("letters_per_token", 0.03)) <= slack) & (off("byte_share", 0.005) <= slack) & (off("entropy", 0.02) >= -slack)
+    kept = ~failed & F.coalesce(ordinary, F.lit(True))
+    return measured.join(bands, "language", "left").select("row.*", "m.*", failed.alias("base_failed"), kept.alias("kept"))
 
 
 def _measured(model_file: str):

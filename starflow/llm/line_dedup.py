@@ -48,14 +48,16 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     aligned = both.select("key.doc_id", "key.at", "lines", "earlier_lines").mapInPandas(_aligned, "doc_id long, at long, lines array<int>")
     marked = aligned.groupBy("doc_id", "at").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("marked"))
     marked = marked.select(F.struct("doc_id", "at").alias("key"), "marked").join(held.select("key", "words"), "key")
-    deleted = marked.select("key.doc_id", "key.at", "marked", "words").mapInPandas(_long_blocks(min_words), "_id long, _at long, _deleted array<int>")
+    deleted = marked.select("key.doc_id", "key.at", "marked", "words").mapInPandas(_long_blocks(min_words), "doc_id long, at long, deleted array<int>")
 
     kept = [c for c in docs.columns if c != "n_deleted_lines"]
-    rows = docs.select(*kept).join(deleted.where(F.size("_deleted") > 0), (F.col(doc_id) == F.col("_id")) & (at == F.col("_at")), "left")
-    rest = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_deleted", i)), "\n")
-    return rows.select(
-        *[F.when(F.col("_deleted").isNull(), F.col(text)).otherwise(rest).alias(text) if c == text else F.col(c) for c in kept],
-        F.when(F.col("_deleted").isNull(), 0).otherwise(F.size("_deleted")).alias("n_deleted_lines"),
+    key = F.struct(F.col(doc_id).alias("doc_id"), at.alias("at"))
+    rows = docs.select(F.struct(*kept).alias("row"), key.alias("key"), lines.alias("lines"))
+    deleted = deleted.where(F.size("deleted") > 0).select(F.struct("doc_id", "at").alias("key"), "deleted")
+    rest = F.array_join(F.filter("lines", lambda x, i: ~F.array_contains("deleted", i)), "\n")
+    changed = {text: F.when(F.col("deleted").isNull(), F.col("row")[text]).otherwise(rest)}
+    return rows.join(deleted, "key", "left").select(
+        *[changed.get(c, F.col("row")[c]).alias(c) for c in kept], F.coalesce(F.size("deleted"), F.lit(0)).alias("n_deleted_lines")
     )
 
 
@@ -128,7 +130,7 @@ def _long_blocks(min_words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [long_blocks(m.tolist(), w.tolist(), min_words) for m, w in zip(batch["marked"], batch["words"])]
-            yield pd.DataFrame({"_id": batch["doc_id"], "_at": batch["at"], "_deleted": found})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "at": batch["at"], "deleted": found})
 
     return run
 

@@ -10,13 +10,14 @@ of a text decides.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.llm.text import portions, words_of
@@ -30,6 +31,8 @@ SYMBOLS[97:123] = np.arange(2, 28)
 SYMBOLS[65:91] = np.arange(2, 28)
 SYMBOLS[128:] = 28 + np.arange(128) % 32
 SIZE = 60
+#: Single letters with a blank between each two.
+SPELLED = re.compile(r"(?<!\S)[^\W\d_](?: [^\W\d_]){2,}(?!\S)")
 
 
 class Model(NamedTuple):
@@ -43,14 +46,15 @@ class Model(NamedTuple):
 def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", each: int = 1500, chars: int = 8_000) -> pd.DataFrame:
     """``text`` and ``label`` (0 or 1) of a bounded training sample.
 
-    At most ``each`` documents of either label are taken, by a hash of their id, and of each the first ``chars``
-    characters. Rows with a NULL label, id or text are left out; repeated rows count once.
+    At most ``each`` documents of either label are taken, by a hash of their id, from those of at most ``chars``
+    characters: the label of a very long text says little about its words. Rows with a NULL label, id or text are
+    left out; repeated rows count once; empty tables give an empty sample.
     """
     marked = labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("id")).agg(F.max(label).alias("label"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = marked.withColumn("n", F.row_number().over(order)).where(F.col("n") <= each).drop("n")
-    texts = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.substring(text, 1, chars).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    texts = docs.where(F.length(text) <= chars).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    usable = marked.join(texts.select("id"), "id", "left_semi")
+    chosen = [usable.where(F.col("label") == k).orderBy(F.xxhash64("id"), "id").limit(each) for k in (0, 1)]
+    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
     return rows.toPandas().sort_values("id", ignore_index=True)
 
 
@@ -129,8 +133,11 @@ def word_margins(letters: Letters, table: np.ndarray) -> np.ndarray:
 
 
 def distinct_words(texts: Sequence[str]) -> tuple[Letters, np.ndarray, np.ndarray]:
-    """The distinct words of ``texts``, and for each word in turn its number among them and its text."""
-    words = words_of(texts, lower=True)
+    """The distinct words of ``texts``, and for each word in turn its number among them and its text.
+
+    Letters that stand alone, three or more in a row, are one more word: so is an insult spelled out.
+    """
+    words = words_of([" ".join([text, *(run.replace(" ", "") for run in SPELLED.findall(text))]) for text in texts], lower=True)
     _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
     return letters_of(words.data, words.starts[first], words.ends[first]), which, np.repeat(np.arange(len(texts)), np.diff(words.first))
 
@@ -161,6 +168,8 @@ def train(sample: pd.DataFrame, landmarks: int = 300, rounds: int = 6, ridge: fl
     odds = lambda a, b: np.log((a + 0.5) / toxic.sum()) - np.log((b + 0.5) / (~toxic).sum())
     value = odds(in_toxic, in_clean) + word_margins(letters, odds(_totals(letters, in_toxic), _totals(letters, in_clean)))
 
+    # A quotation or a wrong label may put an insult into a few clean texts.
+    insulting = in_toxic + 0.5 >= 3 * (in_clean + 0.5)
     clean_words: Counter[int] = Counter()
     frequent = np.argsort(-in_clean, kind="stable")[: landmarks * 4]
     for _ in range(rounds):
@@ -169,8 +178,8 @@ def train(sample: pd.DataFrame, landmarks: int = 300, rounds: int = 6, ridge: fl
         clean_words.update(set(worst[~toxic & (worst >= 0)].tolist()))
         marks = [w for w, _ in toxic_words.most_common(landmarks // 2)]
         marks += [w for w, _ in clean_words.most_common(landmarks - len(marks))]
-        positive = [w for w in toxic_words if not in_clean[w]]
-        negative = [w for w in {*clean_words, *frequent.tolist()} if in_clean[w]]
+        positive = [w for w in toxic_words if insulting[w]]
+        negative = [w for w in {*clean_words, *frequent.tolist()} if in_clean[w] and not insulting[w]]
         signs = np.repeat([1.0, -1.0], [len(positive), len(negative)])
         machine, bias = _machine(letters, marks, positive + negative, signs, ridge)
         value = word_margins(letters, machine) + bias

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starflow.llm import decontamination, fertility, html_text, language, line_dedup, ngram_join, packing, shards, token_counts, toxicity
 
-CLASHING = "item_id long, score string, shard string, _row long, key string, lines string, component string, sequence_id long, n long, size long"
+CLASHING = "item_id long, score string, shard string, _row long, key string, lines string, component string, sequence_id long, n long, size long, _id long, _at long, _deleted string, _entropy string, row string, m long, deleted string"
 SCHEMA = f"doc_id long, text string, lang string, source string, n_chars long, {CLASHING}"
 LONG = "A rather long text, with words and lines.\n" * 20_000
-EXTRA = (1, "a", "b", 2, "c", "d", "e", 3, 4, 5)
+EXTRA = (1, "a", "b", 2, "c", "d", "e", 3, 4, 5, 6, 7, "f", "g", "h", 8, "i")
 ROWS = [
     (1, "The first text of the table.", "en", "s", 28, *EXTRA),
     (1, "The first text of the table.", "en", "s", 28, *EXTRA),
-    (1, "Another text under the same id.", None, None, None, *[None] * 10),
+    (1, "Another text under the same id.", None, None, None, *[None] * 17),
     (2, None, "en", "s", 0, *EXTRA),
     (None, "A text without an id.", "en", "s", 21, *EXTRA),
-    (None, None, None, None, None, *[None] * 10),
+    (None, None, None, None, None, *[None] * 17),
     (3, "", "en", "s", 0, *EXTRA),
     (4, " \n\t\n", "en", "s", 4, *EXTRA),
     (5, "?! 123", "de", "s", 6, *EXTRA),
