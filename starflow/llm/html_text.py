@@ -3,8 +3,9 @@
 Running text has many characters per tag and few of them in links. Every element gets such a
 density; the element whose children have the largest sum holds the article. Elements on the way
 from it to the body set a threshold, and what lies beside that way and is as dense belongs to the
-article too. Elements that say by their name that they are furniture (menus, forms, adverts,
-comments) are taken out first.
+article too. Within it, whatever is less dense than the threshold and consists of links goes. An
+element that says by its name that it is furniture (a menu, form, advert, comment) counts with a
+small part of its density, so it rarely passes; but a name alone removes nothing, and a form around a whole page does no harm.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.types import StringType
 
 TOKEN = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*>"""
-    r"""|<(script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
+    r"""|<(script|style|noscript|template|textarea|svg|iframe|title|button|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""",
     re.S | re.I,
 )
@@ -34,7 +35,9 @@ FURNITURE = re.compile(
     r"|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
-DROPPED = frozenset("nav header footer aside form button select menu dialog".split())
+FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
+#: What a name of furniture leaves of an element's density.
+NAMED_SHARE = 0.02
 #: Class words such as has-sidebar speak of a page, not of the element.
 ABOUT_PAGE = re.compile(r"\b(?:has|no|with|without|show|hide|is)[_-]\S+", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,10 +57,10 @@ CLOSES = {
 class Element:
     """An element with the sums of its subtree: characters, tags, and both within links."""
 
-    __slots__ = ("name", "parent", "children", "parts", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("name", "parent", "children", "parts", "chars", "tags", "link_chars", "link_tags", "density", "named")
 
-    def __init__(self, name: str, parent: Element | None):
-        self.name, self.parent = name, parent
+    def __init__(self, name: str, parent: Element | None, named: bool = False):
+        self.name, self.parent, self.named = name, parent, named
         self.children: list[Element] = []
         self.parts: list[str | Element] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -94,15 +97,16 @@ def article_text(html: str) -> str:
     share = root.link_chars / root.chars
     for node in order:
         node.density = _density(node, share)
-    best = max(order, key=lambda node: sum(child.density for child in node.children if child.name in BLOCKS))
-    best = best if any(child.name in BLOCKS for child in best.children) else root
+    weight = {id(root): 1.0}
+    for node in reversed(order[:-1]):  # parents before children
+        weight[id(node)] = weight[id(node.parent)] * (NAMED_SHARE if node.named else 1.0)
+    parents = [node for node in order if any(child.name in BLOCKS for child in node.children)]
+    sums = lambda node: weight[id(node)] * sum(child.density * (NAMED_SHARE if child.named else 1.0) for child in node.children if child.name in BLOCKS)
+    best = max(parents, key=sums, default=root)
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    threshold = min(node.density for node in path)
-    above = {id(node) for node in path[1:]}
-    beside = {id(child) for node in path[1:] for child in node.children if child.density >= threshold} - above
-    return _text(root, above, beside | {id(best)})
+    return _text(root, {id(node) for node in path}, best, min(node.density for node in path))
 
 
 def _density(node: Element, share: float) -> float:
@@ -115,14 +119,14 @@ def _density(node: Element, share: float) -> float:
 
 
 def _parsed(html: str) -> tuple[Element, list[Element]]:
-    """The tree without furniture, and its elements, children first."""
+    """The tree of a page, and its elements, children first."""
     root = Element("html", None)
-    node, order, skipped, end = root, [], None, 0
+    node, order, end = root, [], 0
     is_open: Counter[str] = Counter()
 
     def close(names: Sequence[str], bounds: Sequence[str] = ()) -> None:
         """End the innermost open element of these names, and all within it."""
-        nonlocal node, skipped
+        nonlocal node
         last = node if any(is_open[name] for name in names) else root
         while last.parent and last.name not in names and last.name not in bounds:
             last = last.parent
@@ -130,16 +134,13 @@ def _parsed(html: str) -> tuple[Element, list[Element]]:
             leave()
 
     def leave() -> None:
-        nonlocal node, skipped
-        if node is skipped:
-            skipped = None
-        elif not skipped:
-            order.append(node)
+        nonlocal node
+        order.append(node)
         is_open[node.name] -= 1
         node = node.parent
 
     def add(text: str) -> None:
-        if text and not skipped:
+        if text:
             text = unescape(text).replace(BREAK, " ")
             node.parts.append(text)
             node.chars += len(text.strip())
@@ -158,17 +159,12 @@ def _parsed(html: str) -> tuple[Element, list[Element]]:
         elif name in BLOCKS:
             close(["p"], ["td", "th", "li", "div", "section", "article", "table"])
         if name in VOID:
-            if not skipped:
-                node.parts.append(BREAK if name == "hr" else " ")
-                node.tags += 1
+            node.parts.append(BREAK if name == "hr" else " ")
+            node.tags += 1
             continue
-        child = Element(name, node)
-        if not skipped:
-            if _is_furniture(child, token[4]):
-                skipped = child
-            else:
-                node.children.append(child)
-                node.parts.append(child)
+        child = Element(name, node, _is_furniture(name, token[4], is_open))
+        node.children.append(child)
+        node.parts.append(child)
         is_open[name] += 1
         node = child
     add(html[end:])
@@ -177,27 +173,31 @@ def _parsed(html: str) -> tuple[Element, list[Element]]:
     return root, order
 
 
-def _is_furniture(node: Element, attributes: str) -> bool:
+def _is_furniture(name: str, attributes: str, is_open: Counter[str]) -> bool:
     named = " ".join(next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes)) if attributes else ""
-    if node.name not in DROPPED and not (named and FURNITURE.search(ABOUT_PAGE.sub("", named))):
-        return False
-    above = node.parent if node.name == "header" else None
-    while above and above.name not in ("article", "main"):
-        above = above.parent
-    return above is None  # an article's own header holds its title
+    marks = {m.strip(" \t\r\n_-").lower() for m in FURNITURE.findall(ABOUT_PAGE.sub("", named))} if named else set()
+    marks |= FURNITURE_TAGS & {name}
+    if is_open["article"] or is_open["main"]:
+        marks.discard("header")  # an article's own header holds its title
+    return bool(marks)
 
 
-def _text(root: Element, above: set[int], chosen: set[int]) -> str:
-    """Text of all chosen subtrees and what lies right above them; block elements begin and end a line."""
+def _text(root: Element, path: set[int], best: Element, threshold: float) -> str:
+    """Text on the way to ``best``, and of all within it or beside the way that passes the threshold; blocks are lines."""
     out: list[str] = []
-    stack: list[tuple[str | Element, bool]] = [(root, False)]
+    stack: list[tuple[str | Element, bool]] = [(root, root is best)]
     while stack:
         part, inside = stack.pop()
         if isinstance(part, str):
             out.append(part)
-        elif inside or id(part) in chosen or id(part) in above:
-            inside = inside or id(part) in chosen
-            edge = [(BREAK, inside)] if part.name in BLOCKS else []
-            stack += [*edge, *[(x, inside) for x in reversed(part.parts)], *edge]
+            continue
+        if id(part) not in path:
+            dense = part.density * (NAMED_SHARE if part.named else 1.0) >= threshold
+            if not dense and (not inside or part.named or part.name in BLOCKS and 2 * part.link_chars > part.chars):
+                continue
+            inside = True
+        inside = inside or part is best
+        edge = [(BREAK, inside)] if part.name in BLOCKS else []
+        stack += [*edge, *[(x, inside) for x in reversed(part.parts)], *edge]
     lines = (" ".join(line.split()) for line in "".join(out).split(BREAK))
     return "\n".join(line for line in lines if line)

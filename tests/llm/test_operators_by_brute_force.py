@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
 from collections import Counter
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
@@ -271,3 +273,62 @@ def test_every_language_has_a_sample(spark):
     rows = [(f"l{i}", " ".join(words(random.Random(i), 50))) for i in range(300)]
     samples = language.language_samples(spark.createDataFrame(rows, "lang string, text string"), total=30_000)
     assert len(samples) == 300 and all(0 < len(sample) <= 100 for sample in samples.values())
+
+
+def random_page(rng: random.Random, depth: int = 0) -> str:
+    """A made-up well-formed element: blocks of paragraphs with links."""
+    if depth < 3 and rng.random() < 0.7:
+        named = rng.choice(["", "", "", " class='advert'"])
+        return f"<div{named}>{''.join(random_page(rng, depth + 1) for _ in range(rng.randrange(1, 5)))}</div>"
+    parts = (" ".join(words(rng, rng.choice([1, 3, 30]))) for _ in range(rng.randrange(1, 4)))
+    return f"<p>{' '.join(f'<a>{x}</a>' if rng.random() < 0.4 else x for x in parts)}</p>"
+
+
+def article_by_recursion(page: str) -> str:
+    """The densest part of a well-formed page, each density counted anew from the element's whole subtree."""
+    root = ElementTree.fromstring(page)
+    above = {child: node for node in root.iter() for child in node}
+    size = lambda x: sum(len((t or "").strip()) for t in [x.text, *(t for c in x.iter() if c is not x for t in (c.text, c.tail))])
+    total_links = sum(size(a) for a in root.iter("a"))
+
+    def density(x) -> float:
+        links = list(x.iter("a"))
+        chars, tags, in_links = size(x), len(list(x.iter())), sum(size(a) for a in links)
+        base = math.log(chars * max(in_links, 1) / max(chars - in_links, 1) + total_links / size(root) * chars + math.e)
+        return chars / tags * math.log(chars / max(in_links, 1) * tags / max(len(links), 1) + 1) / base
+
+    def way(x) -> list:
+        return [x, *way(above[x])] if x in above else [x]
+
+    share = lambda x: html_text.NAMED_SHARE if x.get("class") else 1.0
+    blocks = lambda x: [c for c in x if c.tag != "a"]
+    best = max((x for x in root.iter() if blocks(x)), key=lambda x: math.prod(map(share, way(x))) * sum(density(c) * share(c) for c in blocks(x)))
+    path = way(best)
+    least = min(map(density, path))
+
+    def kept(x, inside: bool) -> list[str]:
+        if x not in path and density(x) * share(x) < least:
+            if not inside or x.get("class") or x.tag != "a" and 2 * sum(size(a) for a in x.iter("a")) > size(x):
+                return []
+        if x.tag == "p":
+            return [" ".join("".join(x.itertext()).split())]
+        return [line for child in x for line in kept(child, inside or x is best or x not in path)]
+
+    return "\n".join(kept(root, root is best))
+
+
+def test_articles_match_densities_counted_by_recursion():
+    rng = random.Random(18)
+    pages = [f"<html>{''.join(random_page(rng) for _ in range(4))}</html>" for _ in range(300)]
+    got = [html_text.article_text(page) for page in pages]
+    assert got == [article_by_recursion(page) for page in pages]
+    assert sum(len(text) < 0.9 * len("".join(ElementTree.fromstring(page).itertext())) for text, page in zip(got, pages)) > 100
+
+
+def test_names_alone_remove_no_article():
+    text = "<p>Words of a paragraph that is long enough to be running text.<p>And another one, with commas, and a full stop."
+    want = "T\nWords of a paragraph that is long enough to be running text.\nAnd another one, with commas, and a full stop."
+    ends = "<nav><a href=1>One</a> <a href=2>Two</a></nav>"
+    assert html_text.article_text(f"<form>{ends}<h1>T</h1>{text}<input></form>") == want
+    assert html_text.article_text(f"<body>{ends}<div class=nav-open><h1>T</h1>{text}</div>") == want
+    assert html_text.article_text(f"<body>{ends}<article><div class=entry-header><h1>T</h1></div>{text}</article>") == want
