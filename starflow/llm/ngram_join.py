@@ -35,8 +35,8 @@ LEAF = 64
 TASK_SHINGLES = 1_000_000
 #: The least percentage at which slices tell unrelated sets apart.
 SLICED_FROM = 90
-#: Ranges of shingles that are counted apart from each other, as a power of two.
-RANGE_BITS = 9
+#: Shingles are counted in ranges of about this size, at least 2 ** RANGE_BITS of them.
+RANGE_SHINGLES, RANGE_BITS = 1_000_000, 9
 
 
 def linked_documents(
@@ -57,7 +57,8 @@ def linked_documents(
     if percent >= SLICED_FROM:
         met = points.join(first.select("point", "doc_id"), ["point", "doc_id"], "left_semi").select("point", F.explode("slices").alias("slice"))
     else:
-        met = rarest_shared(docs, words, percent).distinct()
+        total = points.agg(F.sum("n")).first()[0] or 0
+        met = rarest_shared(docs, words, percent, max(RANGE_BITS, (total // RANGE_SHINGLES).bit_length())).distinct()
     met = met.withColumn("hub", F.min("point").over(Window.partitionBy("slice")))
     clusters = staged(star_components(met, "point", "hub"), "clusters")
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("point", "cluster")
@@ -85,13 +86,14 @@ def linked_documents(
     )
 
 
-def rarest_shared(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(point, slice)``: shingles by which linked sets meet, each as the upper half of its hash.
+def rarest_shared(docs: DataFrame, words: int, percent: int, range_bits: int) -> DataFrame:
+    """``(point, slice)``: shingles by which linked sets meet, each as the upper bits of its hash.
 
-    Shingles are counted range by range. Those of one set alone link nothing but are its rarest, so
+    Shingles are counted in 2 ** ``range_bits`` ranges. A range gives the first bits of a hash and 32 more
+    follow, so more ranges also tell more shingles apart. Those of one set alone link nothing but are its rarest, so
     only what they leave of the first places goes to shared ones.
     """
-    ranges = docs.select("text").mapInPandas(_ranges(words), "range int, batch long, owners binary, keys binary, sets binary")
+    ranges = docs.select("text").mapInPandas(_ranges(words, range_bits), "range int, batch long, owners binary, keys binary, sets binary")
     shared = ranges.groupBy("range").applyInPandas(_shared, "range int, batch long, owners binary, keys binary, counts binary, sets binary")
     return shared.groupBy("batch").applyInPandas(_first_shared(percent), "point long, slice long")
 
@@ -182,17 +184,18 @@ def _signatures(words: int, percent: int):
     return run
 
 
-def _ranges(words: int):
+def _ranges(words: int, bits: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = {point_of(s): s for s in shingles_of(batch["text"].tolist(), words) if len(s)}
             if not sets:
                 continue
             sizes = np.array([len(s) for s in sets.values()])
-            keys = (np.concatenate(list(sets.values())) >> np.uint64(32)).astype(np.uint32)
-            order = np.argsort(keys, kind="stable")
-            keys, owners = keys[order], np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)[order]
-            cuts = np.searchsorted(keys >> np.uint32(32 - RANGE_BITS), np.arange((1 << RANGE_BITS) + 1))
+            hashes = np.concatenate(list(sets.values()))
+            order = np.argsort(hashes, kind="stable")
+            hashes, owners = hashes[order], np.repeat(np.arange(len(sets), dtype=np.uint32), sizes)[order]
+            cuts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+            keys = (hashes >> np.uint64(32 - bits)).astype(np.uint32)
             held = np.array([list(sets), sizes], np.int64).tobytes()
             # Named by its content, so a repeated task gives the same name.
             name = int.from_bytes(blake2b(held, digest_size=8).digest(), "little", signed=True)
@@ -227,12 +230,13 @@ def _first_shared(percent: int):
         group = group.drop_duplicates("range")  # equal batches have one name
         points, sizes = np.frombuffer(b"".join(group["sets"]), np.int64).reshape(2, -1)
         owners, keys, counts = (np.frombuffer(b"".join(group[c]), np.uint32) for c in ("owners", "keys", "counts"))
+        keys = keys + (np.repeat(group["range"].to_numpy(np.int64), [len(x) // 4 for x in group["keys"]]) << 32)
         order = np.lexsort([keys, counts, owners])
         owners, keys = owners[order], keys[order]
         shared = np.bincount(owners, minlength=len(points))
         place = np.arange(len(owners)) + (sizes - shared - np.cumsum(shared) + shared)[owners]
         first = place <= (sizes * (100 - percent) // 100)[owners]
-        return pd.DataFrame({"point": points[owners[first]], "slice": keys[first].astype(np.int64)})
+        return pd.DataFrame({"point": points[owners[first]], "slice": keys[first]})
 
     return run
 

@@ -57,6 +57,7 @@ def linked_by_pairs(rows, size: int, percent: int) -> dict[int, tuple[int, int]]
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
 def test_linked_documents_match_all_pairs(spark, monkeypatch, task_shingles, size, percent):
     monkeypatch.setattr(ngram_join, "TASK_SHINGLES", task_shingles)
+    monkeypatch.setattr(ngram_join, "RANGE_SHINGLES", task_shingles // 10)
     rows = near_copies(random.Random(3))
     got = ngram_join.linked_documents(spark.createDataFrame(rows, DOC), words=size, percent=percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == linked_by_pairs(rows, size, percent)
