@@ -4,6 +4,9 @@ Documents that share a line are found through line hashes, two at a time: a late
 the earliest holder of one of its lines. The two are aligned by patience diff, and the blocks
 that they have in common are deleted from the later one. The earliest holder is one document
 however many share the line, so the number of pairs grows with the lines, not with their square.
+
+Long lines are cut further where a sentence ends, so a passage is found within a line that differs
+elsewhere. In what follows a line is such a piece.
 """
 
 from __future__ import annotations
@@ -18,30 +21,34 @@ from pyspark.sql import functions as F
 
 from starflow.llm.text import staged
 
+#: A line ends after a line break, or after the blank that follows the end of a sentence.
+LINE_END = "(?<=\n|[.!?] )"
+
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 30) -> DataFrame:
     """``docs`` with the blocks of lines deleted that an earlier document holds too.
 
     Documents are ordered by id. A block is a run of lines, each aligned with an earlier document,
     of ``min_words`` words or more together; shorter ones are common phrases and stay. The
+    separators of what stays are kept, but for those at the end if that was deleted. An empty table gives no rows. The
     column ``n_deleted_lines`` is added (a column of that name is replaced). A text whose lines are
     all deleted becomes empty. Rows that share id and text are one document and stay alike; rows
     with a NULL id or text stay as they are and delete nothing.
     """
     at = F.xxhash64(F.col(text))
-    lines = F.split(F.col(text), "\n", -1)
+    lines = F.split(F.col(text), LINE_END, -1)
+    bare = lambda x: F.rtrim(F.rtrim(x, F.lit("\n")))
     words = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1
     held = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.struct(F.col(doc_id).alias("doc_id"), at.alias("at")).alias("key"),
-        F.transform(lines, lambda x: F.xxhash64(F.rtrim(x))).alias("lines"),
-        F.transform(lines, lambda x: F.when(F.trim(x) == "", 0).otherwise(words(x)).cast("int")).alias("words"),
+        F.transform(lines, lambda x: F.xxhash64(bare(x))).alias("lines"),
+        F.transform(lines, lambda x: F.when(F.trim(bare(x)) == "", 0).otherwise(words(bare(x))).cast("int")).alias("words"),
     )
     held = staged(held.dropDuplicates(["key"]), "lines")
 
-    single = held.select("key", F.explode(F.arrays_zip("lines", "words")).alias("x")).where("x.words > 0")
-    single = single.groupBy("key", F.col("x.lines").alias("line")).agg(F.sum("x.words").alias("words"))
-    first = single.groupBy("line").agg(F.min("key").alias("earlier"), F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = single.join(first, "line").where("earlier < key")
+    single = held.select("key", F.explode(F.arrays_zip("lines", "words")).alias("x")).where("x.words > 0").select("key", "x.*")
+    first = single.groupBy("lines").agg(F.min("key").alias("earlier"), F.max("key").alias("last")).where("earlier < last").drop("last")
+    shared = single.join(first, "lines").where("earlier < key")
     enough = shared.groupBy("key").agg(F.sum("words").alias("words"), F.collect_set("earlier").alias("earlier"))
     pairs = enough.where(F.col("words") >= min_words).select("key", F.explode("earlier").alias("earlier"))
     both = pairs.join(held, "key").join(held.select(F.col("key").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
@@ -54,7 +61,8 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     key = F.struct(F.col(doc_id).alias("doc_id"), at.alias("at"))
     rows = docs.select(F.struct(*kept).alias("row"), key.alias("key"), lines.alias("lines"))
     deleted = deleted.where(F.size("deleted") > 0).select(F.struct("doc_id", "at").alias("key"), "deleted")
-    rest = F.array_join(F.filter("lines", lambda x, i: ~F.array_contains("deleted", i)), "\n")
+    rest = F.array_join(F.filter("lines", lambda x, i: ~F.array_contains("deleted", i)), "")
+    rest = F.when(F.array_contains("deleted", F.size("lines") - 1), F.rtrim(rest, F.lit(" \n"))).otherwise(rest)
     changed = {text: F.when(F.col("deleted").isNull(), F.col("row")[text]).otherwise(rest)}
     return rows.join(deleted, "key", "left").select(
         *[changed.get(c, F.col("row")[c]).alias(c) for c in kept], F.coalesce(F.size("deleted"), F.lit(0)).alias("n_deleted_lines")
@@ -64,19 +72,19 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
 def aligned_lines(lines: Sequence[int], earlier: Sequence[int]) -> list[int]:
     """Positions in ``lines`` of all blocks that ``earlier`` has too, in any order of blocks.
 
-    A patience diff keeps the order; it is repeated on what it leaves until nothing is aligned,
-    so a block that was moved is found as well.
+    A patience diff keeps the order. Blocks that were moved are what it leaves on both sides.
     """
-    left, right, found = list(range(len(lines))), list(range(len(earlier))), []
-    while pairs := _patience([lines[i] for i in left], [earlier[j] for j in right]):
-        found += [left[i] for i, _ in pairs]
-        used_left, used_right = {i for i, _ in pairs}, {j for _, j in pairs}
-        left = [x for i, x in enumerate(left) if i not in used_left]
-        right = [x for j, x in enumerate(right) if j not in used_right]
+    pairs = _patience(lines, earlier)
+    found, used = {i for i, _ in pairs}, {j for _, j in pairs}
+    moved = Counter(x for j, x in enumerate(earlier) if j not in used)
+    for i, line in enumerate(lines):
+        if i not in found and moved[line] > 0:
+            moved[line] -= 1
+            found.add(i)
     return sorted(found)
 
 
-def _patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+def _patience(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """Aligned positions of ``a`` and ``b``, both rising."""
     pairs, ranges = [], [(0, len(a), 0, len(b))]
     while ranges:
@@ -94,7 +102,7 @@ def _patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return pairs
 
 
-def _anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
+def _anchors(a: Sequence[int], b: Sequence[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
     """The longest rising chain of the rarest lines: those found once on either side, or else the first finds."""
     in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
     common = in_a.keys() & in_b.keys()
