@@ -16,13 +16,13 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starflow.llm.text import staged
 
-#: A line ends after a line break, or after the blank that follows the end of a sentence.
-LINE_END = "(?<=\n|[.!?] )"
+#: A line ends with a line break or a sentence.
+LINE = r"[^\n.!?]+[.!?]*\n?|[.!?]+\n?|\n"
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 30) -> DataFrame:
@@ -36,21 +36,29 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     with a NULL id or text stay as they are and delete nothing.
     """
     at = F.xxhash64(F.col(text))
-    lines = F.split(F.col(text), LINE_END, -1)
-    bare = lambda x: F.rtrim(F.rtrim(x, F.lit("\n")))
+    lines_of = lambda x: F.regexp_extract_all(x, F.lit(LINE), F.lit(0))
+    bare = lambda x: F.trim(x, F.lit(" \n"))
     words = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1
     held = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.struct(F.col(doc_id).alias("doc_id"), at.alias("at")).alias("key"),
-        F.transform(lines, lambda x: F.xxhash64(bare(x))).alias("lines"),
-        F.transform(lines, lambda x: F.when(F.trim(bare(x)) == "", 0).otherwise(words(bare(x))).cast("int")).alias("words"),
+        lines_of(F.col(text)).alias("lines"),
+    )
+    # Apart from the cutting, which is then done once.
+    held = held.select(
+        "key",
+        F.transform("lines", lambda x: F.xxhash64(bare(x))).alias("lines"),
+        F.transform("lines", lambda x: F.when(bare(x) == "", 0).otherwise(words(bare(x))).cast("int")).alias("words"),
     )
     held = staged(held.dropDuplicates(["key"]), "lines")
 
-    single = held.select("key", F.explode(F.arrays_zip("lines", "words")).alias("x")).where("x.words > 0").select("key", "x.*")
+    filled = F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] > 0)
+    single = held.select("key", F.posexplode(filled).alias("at", "x")).select("key", "at", "x.*")
     first = single.groupBy("lines").agg(F.min("key").alias("earlier"), F.max("key").alias("last")).where("earlier < last").drop("last")
     shared = single.join(first, "lines").where("earlier < key")
-    enough = shared.groupBy("key").agg(F.sum("words").alias("words"), F.collect_set("earlier").alias("earlier"))
-    pairs = enough.where(F.col("words") >= min_words).select("key", F.explode("earlier").alias("earlier"))
+    # Only runs of shared lines that are long enough can hold a block, so single common phrases bring no documents together.
+    runs = shared.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy("key").orderBy("at")))
+    runs = runs.withColumn("run_words", F.sum("words").over(Window.partitionBy("key", "run")))
+    pairs = runs.where(F.col("run_words") >= min_words).select("key", "earlier").distinct()
     both = pairs.join(held, "key").join(held.select(F.col("key").alias("earlier"), F.col("lines").alias("earlier_lines")), "earlier")
     aligned = both.select("key.doc_id", "key.at", "lines", "earlier_lines").mapInPandas(_aligned, "doc_id long, at long, lines array<int>")
     marked = aligned.groupBy("doc_id", "at").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("marked"))
@@ -59,12 +67,14 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     kept = [c for c in docs.columns if c != "n_deleted_lines"]
     key = F.struct(F.col(doc_id).alias("doc_id"), at.alias("at"))
-    rows = docs.select(F.struct(*kept).alias("row"), key.alias("key"), lines.alias("lines"))
+    rows = docs.select(F.struct(*kept).alias("row"), key.alias("key"))
     deleted = deleted.where(F.size("deleted") > 0).select(F.struct("doc_id", "at").alias("key"), "deleted")
-    rest = F.array_join(F.filter("lines", lambda x, i: ~F.array_contains("deleted", i)), "")
-    rest = F.when(F.array_contains("deleted", F.size("lines") - 1), F.rtrim(rest, F.lit(" \n"))).otherwise(rest)
+    lines = lines_of(F.col("row")[text])
+    rest = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("deleted", i)), "")
+    rest = F.when(F.array_contains("deleted", F.size(lines) - 1), F.rtrim(rest, F.lit(" \n"))).otherwise(rest)
     changed = {text: F.when(F.col("deleted").isNull(), F.col("row")[text]).otherwise(rest)}
-    return rows.join(deleted, "key", "left").select(
+    # Written, so that Spark knows its size and moves the texts only if it is too large to broadcast.
+    return rows.join(staged(deleted, "deleted"), "key", "left").select(
         *[changed.get(c, F.col("row")[c]).alias(c) for c in kept], F.coalesce(F.size("deleted"), F.lit(0)).alias("n_deleted_lines")
     )
 
