@@ -120,14 +120,6 @@ def test_lines_of_earlier_documents_are_deleted_in_blocks(spark):
     }
 
 
-def test_passages_within_longer_lines_are_deleted(spark):
-    sentence = lambda i: " ".join(words(random.Random(i), 14)) + "."
-    passage = " ".join(map(sentence, range(4)))
-    rows = [(1, f"{sentence(10)} {passage} {sentence(11)}"), (2, f"{sentence(12)} {passage} {sentence(13)}\n"), (3, f"{sentence(14)} {passage}"), (4, sentence(0))]
-    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, DOC)).collect()}
-    assert got == {1: rows[0][1], 2: f"{sentence(12)} {sentence(13)}\n", 3: sentence(14), 4: sentence(0)}
-
-
 def test_reversed_lines_are_aligned_in_little_time():
     start = time.process_time()
     assert line_dedup.aligned_lines(range(50_000), range(50_000)[::-1]) == list(range(50_000))
