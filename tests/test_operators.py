@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from starflow.operators.graph import connected_components
+from starflow.operators.numbering import with_first_numbers
 from starflow.operators.overlap import overlapping_pairs
 from starflow.operators.relational import latest, running_count
 
@@ -64,3 +65,14 @@ def test_components_follow_a_chain_of_hundreds_of_names(spark):
     df = spark.createDataFrame(rows, "id string, name string")
     got = {tuple(r) for r in connected_components(df, "id", "name").select("component", "size").distinct().collect()}
     assert got == {("A0000", 400)}
+
+
+def test_rows_take_numbers_for_all_that_they_hold(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(9), i, rng.randrange(4)) for i in range(500)]
+    df = spark.createDataFrame(rows, "slice int, place int, n int").repartition(5)
+    got = {r.place: r.first for r in with_first_numbers(df, "first", F.col("n"), [F.col("slice")], ["place"], first=7).collect()}
+    number = 7
+    for _, place, n in sorted(rows):
+        assert got[place] == number
+        number += n
