@@ -208,12 +208,12 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log events occurring more than once, in one file or delivered again in another.
 
-    Rows are grouped on every column but the file name, NULLs equal; the aggregation is
-    partial per map task, so even one very large group of copies moves only a few rows.
+    Rows are grouped on every column but the file name, NULLs equal. Most rows have no copy, so they are
+    dealt once before any is grouped: no task then holds all rows of its input.
     """
     records = _events(spark, data_dir)
     columns = [c for c in records.columns if c != "log_file"]
-    groups = records.groupBy(*columns).agg(
+    groups = records.repartition(*columns).groupBy(*columns).agg(
         F.count(F.lit(1)).alias("copies"), F.countDistinct("log_file").alias("files")
     )
     return groups.where(F.col("copies") > 1).select(
