@@ -158,9 +158,12 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
 
 
 def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged events with exact repeats collapsed, keeping how many copies each had."""
+    """Staged events with exact repeats collapsed, keeping how many copies each had.
+
+    Most rows have no copy, so they are dealt before they are grouped: no task holds all rows of its input.
+    """
     staged = StarInputs(spark, data_dir).staging_events
-    return staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return staged.repartition(*staged.columns).groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 # Reference SQL (DuckDB, after the star-schema prefix of starflow.plans.star_sql) stating
