@@ -70,10 +70,11 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often listeners go from one page to the next within a session.
 
     Works on the staged log with exact repeats collapsed; rows of a session are ordered by
-    position in session, time and page, and each consecutive pair is one transition.
+    position in session, time and page, and each consecutive pair is one transition. Rows are dealt by
+    session once, for both steps.
     """
     staged = StarInputs(spark, data_dir).staging_events
-    rows = staged.where(F.col("userId").isNotNull()).distinct()
+    rows = staged.where(F.col("userId").isNotNull()).repartition("userId", "sessionId").distinct()
     order = Window.partitionBy("userId", "sessionId").orderBy("itemInSession", "ts", "page")
     pairs = rows.select(F.col("page").alias("from_page"), F.lead("page").over(order).alias("to_page"),
                         F.lead(F.lit(1)).over(order).alias("_has_next"))

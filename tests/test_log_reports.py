@@ -8,7 +8,7 @@ from starflow.plans import activity, build
 from starflow.schema import STAGING_EVENTS
 
 
-@pytest.mark.parametrize("report", [activity.duplicate_events, build.distinct_events])
+@pytest.mark.parametrize("report", [activity.duplicate_events, activity.page_transitions, build.distinct_events])
 def test_log_rows_are_dealt_before_they_are_grouped(spark, scratch_dir, report):
     columns = STAGING_EVENTS.columns
     log = ", ".join(f"{c} {'bigint' if c == 'ts' else 'string'}" for c in ["log_file", *columns])
