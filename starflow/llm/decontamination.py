@@ -84,7 +84,7 @@ class Walks:
         begins, at = at, at.copy()
         key, taken = np.zeros(len(at), np.uint64), 0
         for step in range(STEPS):
-            symbol = data[at]
+            symbol = data.take(at)
             if step in self.samples[repetition]:
                 key = key * np.uint64(0x9E3779B97F4A7C15) + symbol + np.uint64(1)
                 taken += 1
@@ -95,7 +95,7 @@ class Walks:
                     else:
                         left = known[early]
                         begins, at, key, symbol = begins[left], at[left], key[left], symbol[left]
-            at += self.moves[repetition, step][symbol]
+            at += self.moves[repetition, step].take(symbol)
         return (begins, mixed(key)) if known is not None else (first, mixed(key))
 
 
@@ -135,9 +135,13 @@ def found_items(texts: list[str], items: Items, max_share: float) -> Iterator[tu
     places = set()
     for r, (known, keys, owner, offset) in enumerate(items.buckets):
         at, own = items.walks.keys(padded, starts, r, known)
-        low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+        low = np.searchsorted(keys, own)
+        # Hardly any window meets an item, so all else is looked up for those that do.
+        met = np.append(keys, np.uint64(0))[low] == own
+        at, own, low = at[met], own[met], low[met]
+        high = np.searchsorted(keys, own, "right")
         docs = np.searchsorted(begins, at, "right") - 1
-        for i in np.flatnonzero(high > low):
+        for i in range(len(at)):
             for k in range(low[i], high[i]):
                 # Windows of one passage point to nearly the same beginning.
                 places.add((int(owner[k]), int(docs[i]), int(at[i] - offset[k]) // 64))
